@@ -23,7 +23,7 @@ def build_session(master: str = "local[*]", app_name: str = "tripflow",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings in RECOMMENDED_CONF."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
