@@ -27,7 +27,11 @@ INTEGER_PATTERN = r"^[+-]?\d+$"
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 PICKUP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
-TRIP_NAMES = F.array(*[F.lit(n) for n in schemas.TRIP_COLUMN_NAMES])
+
+
+def trip_names() -> Column:
+    """The 18 trip column names as an array literal."""
+    return F.array(*[F.lit(n) for n in schemas.TRIP_COLUMN_NAMES])
 
 
 def split_fields(line: Column) -> Column:
@@ -56,8 +60,8 @@ def headers(lines: DataFrame) -> DataFrame:
 def check_file_headers(lines: DataFrame) -> DataFrame:
     """Per file: header width, trip columns it lacks, names it adds, verdict."""
     h = headers(lines)
-    missing = F.array_sort(F.array_except(TRIP_NAMES, F.col("header")))
-    extra = F.array_sort(F.array_except(F.col("header"), TRIP_NAMES))
+    missing = F.array_sort(F.array_except(trip_names(), F.col("header")))
+    extra = F.array_sort(F.array_except(F.col("header"), trip_names()))
     verdict = (F.when(F.size(extra) > 0, F.lit("rejected"))
                .when(F.size(missing) > 0, F.lit("missing_filled"))
                .otherwise(F.lit("ok")))
@@ -98,7 +102,7 @@ def _all(conds: list[Column]) -> Column:
 
 def rejection_reason() -> Column:
     """First reason a data line cannot be landed, or NULL when it can."""
-    extra = F.size(F.array_except(F.col("header"), TRIP_NAMES)) > 0
+    extra = F.size(F.array_except(F.col("header"), trip_names())) > 0
     ints_ok = _all([value_of(n).isNull()
                     | (value_of(n).rlike(INTEGER_PATTERN) & value_of(n).try_cast("int").isNotNull())
                     for n in schemas.INTEGER_TRIP_COLUMNS])
