@@ -58,21 +58,45 @@ def with_general_text(df: DataFrame, outputs: dict[str, Column],
     def layer(frame: DataFrame, make) -> DataFrame:
         return frame.select("*", *[x for name, t in tmp.items() for x in make(name, t)])
 
-    # 1. the exact double and its 17 significant digits in scientific form
-    df = layer(df, lambda name, t: [outputs[name].cast("double").alias(t + "d")])
-    df = layer(df, lambda name, t: [
-        F.when((F.abs(c(t, "d")) > 0) & (F.abs(c(t, "d")) < float("inf")),
-               F.format_string("%.16e", F.abs(c(t, "d")))).alias(t + "s")])
-    # 2. the digits as an integer and the decimal exponent
+    # 1. the exact double, and the shortest text that reads back as the input
+    df = layer(df, lambda name, t: [outputs[name].cast("double").alias(t + "d"),
+                                    outputs[name].cast("string").alias(t + "j")])
+
+    # 2. fast path: a plain decimal of at most p significant digits in the
+    #    fixed-notation range is already what %g prints (the binary value is
+    #    within half a unit in the last place of it, far from any rounding
+    #    midpoint of p digits); only a trailing ".0" has to go.
+    def fast(name: str, t: str) -> list[Column]:
+        j, d = c(t, "j"), c(t, "d")
+        neg = F.startswith(j, F.lit("-"))
+        a = F.when(neg, F.substring(j, 2, 64)).otherwise(j)
+        ip = F.substring_index(a, ".", 1)
+        fp = F.substring_index(a, ".", -1)
+        sig = (F.when(ip == "0", F.lit(0)).otherwise(F.length(ip))
+               + F.when(fp == "0", F.lit(0))
+               .when(ip == "0", F.length(F.ltrim(fp, F.lit("0")))).otherwise(F.length(fp)))
+        ok = (F.instr(a, "E") == 0) & (F.instr(a, ".") > 0) & (sig <= p) & (F.abs(d) < 10.0 ** p)
+        out = F.when(fp == "0", F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), ip)).otherwise(j)
+        return [F.coalesce(ok, F.lit(False)).alias(t + "fast"), out.alias(t + "fastout")]
+    df = layer(df, fast)
+
+    # 3. slow path (other values): 17 significant digits in scientific form
+    def slow(t: str, value: Column) -> Column:
+        return F.when(~c(t, "fast"), value)
+
+    df = layer(df, lambda name, t: [slow(t, F.when(
+        (F.abs(c(t, "d")) > 0) & (F.abs(c(t, "d")) < float("inf")),
+        F.format_string("%.16e", F.abs(c(t, "d"))))).alias(t + "s")])
+    # 4. the digits as an integer and the decimal exponent
     df = layer(df, lambda name, t: [
         F.concat(F.substring(c(t, "s"), 1, 1), F.substring(c(t, "s"), 3, 16))
-        .cast(f"decimal({17},0)").alias(t + "m"),
+        .cast("decimal(17,0)").alias(t + "m"),
         F.substring_index(c(t, "s"), "e", -1).cast("int").alias(t + "e0")])
-    # 3. round to p digits, half to even (exact decimal arithmetic)
+    # 5. round to p digits, half to even (exact decimal arithmetic)
     df = layer(df, lambda name, t: [
         F.bround(c(t, "m") / F.lit(10 ** (17 - p)), 0).cast("long").cast("string")
         .alias(t + "r")])
-    # 4. a carry (999999.5 -> 1000000) moves the exponent up by one
+    # 6. a carry (999999.5 -> 1000000) moves the exponent up by one
     df = layer(df, lambda name, t: [
         F.substring(c(t, "r"), 1, p).alias(t + "mant"),
         (c(t, "e0") + F.length(c(t, "r")) - p).alias(t + "exp")])
@@ -95,7 +119,8 @@ def with_general_text(df: DataFrame, outputs: dict[str, Column],
         body = F.when((exp < -4) | (exp >= p), sci).otherwise(fixed)
         negative = (d < 0) | ((d == 0) & F.startswith(d.cast("string"), F.lit("-")))
         sign = F.when(negative, F.lit("-")).otherwise(F.lit(""))
-        return (F.when(d.isNull(), F.lit(None).cast("string"))
+        return (F.when(c(t, "fast"), c(t, "fastout"))
+                .when(d.isNull(), F.lit(None).cast("string"))
                 .when(F.isnan(d), F.lit("NaN"))
                 .when(d == float("inf"), F.lit("Infinity"))
                 .when(d == float("-inf"), F.lit("-Infinity"))
