@@ -118,6 +118,6 @@ def sql_transform(spark: SparkSession, folder: str) -> DataFrame:
     return inc.run_sql(spark, BOROUGH_SERVICE_SUMMARY, {"staged": staged}, {"min_total": 0})
 
 
-def landed_per_run(spark: SparkSession, folder: str) -> DataFrame:
+def staging_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """Staging run log of a full daily sequence (run, files, counts, fill)."""
     return _run_all(spark, folder, "runlog").read("staging_runs").orderBy(F.col("run"))
