@@ -186,10 +186,8 @@ def lookup_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 def answer_lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every request answered against both rankings, or given a status."""
-    staged = staged_trips(spark, folder)
-    return requests.answer_requests(tables.lookup_requests(spark, folder),
-                                    rankings.zone_ranking(staged),
-                                    rankings.borough_ranking(staged))
+    zone_ranking, borough_ranking = rankings.both_rankings(staged_trips(spark, folder))
+    return requests.answer_requests(tables.lookup_requests(spark, folder), zone_ranking, borough_ranking)
 
 
 # -- uploaded CSV lines ---------------------------------------------------

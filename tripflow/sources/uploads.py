@@ -100,15 +100,22 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
+def _v(name: str) -> Column:
+    return F.col(f"_v_{name}")
+
+
 def rejection_reason() -> Column:
-    """First reason a data line cannot be landed, or NULL when it can."""
+    """First reason a data line cannot be landed, or NULL when it can.
+
+    Reads the per-column values that ``checked_lines`` projects once.
+    """
     extra = F.size(F.array_except(F.col("header"), trip_names())) > 0
-    ints_ok = _all([value_of(n).isNull()
-                    | (value_of(n).rlike(INTEGER_PATTERN) & value_of(n).try_cast("int").isNotNull())
+    ints_ok = _all([_v(n).isNull()
+                    | (_v(n).rlike(INTEGER_PATTERN) & _v(n).try_cast("int").isNotNull())
                     for n in schemas.INTEGER_TRIP_COLUMNS])
-    floats_ok = _all([value_of(n).isNull() | value_of(n).rlike(DECIMAL_PATTERN)
+    floats_ok = _all([_v(n).isNull() | _v(n).rlike(DECIMAL_PATTERN)
                       for n in schemas.FLOAT_TRIP_COLUMNS])
-    pickup = F.trim(value_of("tpep_pickup_datetime"))
+    pickup = F.trim(_v("tpep_pickup_datetime"))
     pickup_ok = pickup.isNull() | (
         pickup.rlike(PICKUP_PATTERN)
         & F.try_to_timestamp(pickup, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull())
@@ -120,7 +127,10 @@ def rejection_reason() -> Column:
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    return data_lines(lines).withColumn("reason", rejection_reason())
+    """Data lines with each trip column's value projected once, and a reason."""
+    d = data_lines(lines)
+    d = d.select("*", *[value_of(n).alias(f"_v_{n}") for n in schemas.TRIP_COLUMN_NAMES])
+    return d.withColumn("reason", rejection_reason())
 
 
 def validate_trip_lines(lines: DataFrame) -> DataFrame:
@@ -132,7 +142,7 @@ def validate_trip_lines(lines: DataFrame) -> DataFrame:
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """Accepted data lines as typed landing rows, columns matched by header name."""
     ok = checked_lines(lines).where(F.col("reason").isNull())
-    cols = [value_of(n).cast(t).alias(n) for n, t in schemas.TRIP_COLUMNS]
+    cols = [_v(n).cast(t).alias(n) for n, t in schemas.TRIP_COLUMNS]
     return ok.select(*cols, "file_name", "line_no")
 
 
