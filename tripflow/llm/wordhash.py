@@ -37,19 +37,23 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1]
 
 
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per span of the bytes ``raw``; equal for equal bytes, wherever they stand."""
+    powers, inverses = _powers_to(len(raw) + 1)
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((raw + np.uint64(1)) * powers[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """One hash per word, in order; empty for null or blank text."""
     raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
     if not len(raw):
         return np.zeros(0, np.uint64)
-    solid = np.zeros(len(raw) + 2, np.int8)
+    solid = np.zeros(len(raw) + 2, bool)
     solid[1:-1] = _SOLID[raw]
     edges = np.flatnonzero(solid[1:] != solid[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    powers, inverses = _powers_to(len(raw) + 1)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    return span_hashes(raw, edges[::2], edges[1::2])
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
