@@ -96,17 +96,17 @@ def borough_history(ranking: DataFrame) -> DataFrame:
     return rank_changes(ranking, *BOROUGHS)
 
 
-def both_rankings(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Zone and borough rankings from one pass over the staged rows.
+def fine_totals(staged: DataFrame) -> DataFrame:
+    """Passengers and rides per month, both zones and both boroughs: all that either ranking needs."""
+    return (rankable(staged).groupBy("month", *ZONES, *BOROUGHS)
+            .agg(passengers_metric().alias("_passengers"), rides_metric().alias("_rides")))
+
 
-    Rows are first aggregated per (month, both zones, both boroughs), a set
-    bounded by months x zone pairs; both rankings re-aggregate that small
-    set, so the staged rows are read, keyed and shuffled once and the
-    shared exchange is reused by both branches.
+def both_rankings(fine: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Zone and borough rankings from one table of ``fine_totals``.
+
+    Its size is bounded by months x zone pairs.  Write it first: each ranking reads it once.
     """
-    fine = (rankable(staged)
-            .groupBy("month", *ZONES, *BOROUGHS)
-            .agg(passengers_metric().alias("_passengers"), rides_metric().alias("_rides")))
     zone_totals = fine.groupBy("month", *ZONES).agg(F.sum("_passengers").cast("long").alias("_metric"))
     borough_totals = fine.groupBy("month", *BOROUGHS).agg(F.sum("_rides").cast("long").alias("_metric"))
     zones = rank_by(zone_totals, *ZONES, "_metric").select("month", *ZONES, RANK_COLUMN)

@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import broadcast_if_small
 from tripflow.operators.lookups import RANKING_TABLES
 from tripflow.schemas import RANK_COLUMN
 
-# Rankings are bounded by months x origins x destinations; up to this many
-# rows they are broadcast to the request side instead of shuffling requests.
-RANKING_BROADCAST_ROWS = 2_000_000
-
+ANSWER_SCHEMA = "request_id long, status string, month string, pickup string, dropoff string, rank long"
 ANSWER_COLUMNS = ["request_id", "status", "month", "pickup", "dropoff", "rank"]
 
 
@@ -50,14 +46,15 @@ def ranking_union(zone_ranking: DataFrame, borough_ranking: DataFrame) -> DataFr
 
 
 def answer_requests(requests: DataFrame, zone_ranking: DataFrame,
-                    borough_ranking: DataFrame, deduplicate: bool = True) -> DataFrame:
+                    borough_ranking: DataFrame) -> DataFrame:
     """Answer each request once, with a status for those that cannot be answered.
 
     Status, first that applies: ``unknown_table``, ``missing_value``,
     ``bad_month``, ``no_rows``, else ``ok``.  An ``ok`` request yields one
-    row per ranking row; any other yields one row with NULL answer fields.
+    row per ranking row; any other yields one row with NULL answer fields.  Rankings read from a store
+    are joined by whichever strategy their size allows.
     """
-    req = distinct_requests(requests) if deduplicate else requests
+    req = distinct_requests(requests)
     req_month = month_of_request(F.col("month"))
     status = (F.when(~F.coalesce(F.col("table_name").isin(list(RANKING_TABLES)), F.lit(False)),
                      F.lit("unknown_table"))
@@ -66,7 +63,7 @@ def answer_requests(requests: DataFrame, zone_ranking: DataFrame,
     checked = req.select("request_id", "table_name", "pickup",
                          req_month.cast("timestamp_ntz").alias("_req_month"),
                          status.alias("_status"))
-    ranks = broadcast_if_small(ranking_union(zone_ranking, borough_ranking), RANKING_BROADCAST_ROWS)
+    ranks = ranking_union(zone_ranking, borough_ranking)
     cond = ((F.col("_status").isNull()) & (F.col("table_name") == F.col("_table"))
             & (F.col("pickup") == F.col("_pickup")) & (F.col("_req_month") == F.col("_month")))
     joined = checked.join(ranks, cond, "left")

@@ -24,14 +24,21 @@ def passenger_stats(landing: DataFrame) -> DataFrame:
     ``mean_passengers`` is their mean and ``fill`` that mean rounded to a
     whole number, halves away from zero (exact integer arithmetic).
     """
-    agg = landing.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("passenger_count").alias("counted"),
-        F.sum(F.col("passenger_count").cast("long")).alias("_total"))
-    return agg.select(
-        "rows", "counted",
-        (F.col("_total") / F.col("counted")).alias("mean_passengers"),
-        rounded_mean(F.col("_total"), F.col("counted")).alias("fill"))
+    return combined_stats(landing.agg(*passenger_totals()))
+
+
+def passenger_totals() -> list[Column]:
+    """Aggregates that ``combined_stats`` needs: rows, counted rows and their passengers."""
+    return [F.count(F.lit(1)).alias("rows"), F.count("passenger_count").alias("counted"),
+            F.sum(F.col("passenger_count").cast("long")).alias("total")]
+
+
+def combined_stats(totals: DataFrame) -> DataFrame:
+    """As ``passenger_stats``, from totals of parts of the landing table, such as its files."""
+    whole = totals.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.coalesce(F.sum("counted"), F.lit(0)).alias("counted"),
+                       F.sum("total").alias("total"))
+    return whole.select("rows", "counted", F.try_divide("total", "counted").alias("mean_passengers"),
+                        rounded_mean(F.col("total"), F.col("counted")).alias("fill"))
 
 
 def rounded_mean(total: Column, count: Column) -> Column:

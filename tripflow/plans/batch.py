@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import dates
 from tripflow.operators import lookups, profiles, reports, requests, rankings, staging
+from tripflow.session import stored
 from tripflow.sources import bucket, tables, uploads
 
 DEFAULT_ZONE = "Central Terminal"
@@ -28,6 +29,17 @@ def staged_trips(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stage_landing(tables.trip_records(spark, folder), tables.zone_lookup(spark, folder))
 
 
+def month_staged(spark: SparkSession, folder: str, month) -> DataFrame:
+    """Staged trips of one month.
+
+    Staging keeps a trip only in its file's month, so only files of that month are read; the fill
+    value still covers the whole landing table.
+    """
+    landing = tables.trip_records(spark, folder)
+    files = landing.where(F.col("file_name").endswith(f"{lookups.as_date(month):%Y-%m}.csv"))
+    return staging.stage_trips(files, tables.zone_lookup(spark, folder), staging.fill_value(landing))
+
+
 # -- trips ----------------------------------------------------------------
 def stage_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Staged trips: keyed, dated, month-checked, enriched and filled."""
@@ -118,13 +130,13 @@ def borough_history(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_zone(spark: SparkSession, folder: str, pickup: str = DEFAULT_ZONE,
                 month=DEFAULT_MONTH) -> DataFrame:
     """One pickup zone's destination ranking for one month."""
-    return lookups.lookup(popular_zones(spark, folder), "popular_destination_zones", pickup, month)
+    return lookups.lookup(rankings.zone_ranking(month_staged(spark, folder, month)), "popular_destination_zones", pickup, month)
 
 
 def lookup_borough(spark: SparkSession, folder: str, pickup: str = DEFAULT_BOROUGH,
                    month=DEFAULT_MONTH) -> DataFrame:
     """One pickup borough's destination ranking by rides for one month."""
-    return lookups.lookup(popular_boroughs(spark, folder), "popular_destination_borough_rides",
+    return lookups.lookup(rankings.borough_ranking(month_staged(spark, folder, month)), "popular_destination_borough_rides",
                           pickup, month)
 
 
@@ -186,7 +198,8 @@ def lookup_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 def answer_lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every request answered against both rankings, or given a status."""
-    zone_ranking, borough_ranking = rankings.both_rankings(staged_trips(spark, folder))
+    fine = stored(rankings.fine_totals(staged_trips(spark, folder)), "totals")
+    zone_ranking, borough_ranking = rankings.both_rankings(fine)
     return requests.answer_requests(tables.lookup_requests(spark, folder), zone_ranking, borough_ranking)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import staging
+from tripflow.operators.lookups import ranking_columns
 from tripflow.plans import incremental as inc
 from tripflow.session import fresh_work_dir
 from tripflow.sources import tables
@@ -53,21 +54,28 @@ def ingest_trips(spark: SparkSession, folder: str, runs: int = 1) -> DataFrame:
 
 
 def stage_pending_files(spark: SparkSession, folder: str, staged=None) -> DataFrame:
-    """Rows one staging run appends when the files in ``staged`` are already staged.
+    """The staged table after one staging run, when the files in ``staged`` were staged elsewhere.
 
     ``trip_records`` is the landing table; the fill value is the rounded
     mean over all of it, staged files included.
     """
-    staged = DEFAULT_STAGED if staged is None else list(staged)
-    staged_df = spark.createDataFrame([(k,) for k in staged], "file_name string")
-    return inc.pending_rows(tables.trip_records(spark, folder), staged_df,
+    store = new_store(spark, "stage-pending")
+    rows = inc.pending_rows(tables.trip_records(spark, folder), list(DEFAULT_STAGED if staged is None else staged),
                             tables.zone_lookup(spark, folder))
+    store.replace_partitions("stg_taxis_data", rows)
+    return store.read("stg_taxis_data")
 
 
-def _run_all(spark: SparkSession, folder: str, label: str, rank_mode=None, histories=False):
+def _run_all(spark: SparkSession, folder: str, label: str, rank_mode=None, histories=False, verbatim=True):
+    """A store after daily runs until nothing is pending.
+
+    With ``verbatim``, zone names are the zone file's text as it is; otherwise null tokens count as
+    missing names.
+    """
     store = new_store(spark, label)
     listing, source, zones = _inputs(spark, folder)
-    inc.run_until_no_pending(store, listing, source, zones, rank_mode=rank_mode, histories=histories)
+    inc.run_until_no_pending(store, listing, source, zones, rank_mode=rank_mode, histories=histories,
+                             dimension=zones if verbatim else None)
     return store
 
 
@@ -94,9 +102,17 @@ def rerank_new_months(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("popular_destination_zones")
 
 
+def lookup_stored_ranking(spark: SparkSession, folder: str, table: str = "popular_destination_zones",
+                          pickup: str = "Central Terminal", month="2019-12-01") -> DataFrame:
+    """One origin and month from the rankings that the daily runs stored, most popular first."""
+    ranking_columns(table)
+    store = _run_all(spark, folder, "lookup", rank_mode="replace")
+    return inc.lookup_stored(store, table, pickup, month).toDF("month", "pickup", "dropoff", "rank")
+
+
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     """Bring all seven tables up to date; returns each table's row count."""
-    store = _run_all(spark, folder, "refresh", rank_mode="replace", histories=True)
+    store = _run_all(spark, folder, "refresh", rank_mode="replace", histories=True, verbatim=False)
     return inc.table_counts(store)
 
 

@@ -13,14 +13,15 @@ Spark driver; all row work runs as Spark jobs.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow import schemas
 from tripflow.functions import text
 from tripflow.operators import rankings, staging
+from tripflow.operators.lookups import lookup, ranking_columns
 from tripflow.sources import bucket
 from tripflow.sources.store import TableStore
 
@@ -69,17 +70,29 @@ def pending_keys(store: TableStore, listing: DataFrame, max_files: int = 1,
                  last_n: int = bucket.DEFAULT_WINDOW, **match) -> list[str]:
     """The oldest not-yet-landed keys among the last ``last_n`` matching keys."""
     window = bucket.window_keys(listing, last_n=last_n, **match)
-    todo = window.join(store.file_names("taxis"), "file_name", "left_anti")
+    todo = window.join(store.file_names("landed_files"), "file_name", "left_anti")
     return [r.file_name for r in todo.orderBy("position").limit(max_files).collect()]
 
 
 def land_files(store: TableStore, source, keys: list[str]) -> list[str]:
-    """Land whole files; each file's partition is replaced atomically at commit."""
+    """Land whole files; each file's partition is replaced atomically at commit.
+
+    Afterwards every key is recorded with its totals, one without rows too, so that an empty file
+    neither comes up again nor holds up later ones.  If a run fails in between, the next one lands
+    the same files again in place of the first copy.
+    """
     if keys:
         store.replace_partitions("taxis", source.read(keys))
+        record_landed(store, keys)
     return keys
 
 
+def record_landed(store: TableStore, keys: list[str]) -> None:
+    named = store.spark.createDataFrame([(key,) for key in keys], "file_name string")
+    totals = store.read("taxis").where(F.col("file_name").isin(keys)).groupBy("file_name").agg(*staging.passenger_totals())
+    store.replace_partitions("landed_files", named.join(totals, "file_name", "left").fillna(0, ["rows", "counted"]))
+
+
 def ingest_trips(store: TableStore, listing: DataFrame, source, max_files: int = 1,
                  **match) -> list[str]:
     """Land at most ``max_files`` pending trip files; nothing pending is a no-op."""
@@ -88,44 +101,40 @@ def ingest_trips(store: TableStore, listing: DataFrame, source, max_files: int =
 
 
 # -- staging --------------------------------------------------------------
-def pending_rows(landing: DataFrame, staged_files: DataFrame, zones: DataFrame,
-                 fill=None) -> DataFrame:
+def pending_rows(landing: DataFrame, staged_files: list[str], zones: DataFrame) -> DataFrame:
     """Staged rows of landed files not in ``staged_files``.
 
-    The fill value defaults to the rounded mean over the whole landing
-    table, staged files included.
+    The fill value is the rounded mean over the whole landing table, staged files included.
     """
-    fill = staging.fill_value(landing) if fill is None else fill
-    todo = landing.join(F.broadcast(staged_files.select("file_name").distinct()),
-                        "file_name", "left_anti")
-    return staging.stage_trips(todo, zones, fill)
+    todo = landing.where(~F.col("file_name").isin(staged_files))
+    return staging.stage_trips(todo, zones, staging.fill_value(landing))
 
 
-def stage_pending(store: TableStore, run: int | None = None) -> list[str]:
-    """Stage every landed file that is not staged yet; returns their keys.
+def stage_pending(store: TableStore, run: int | None = None, zones: DataFrame | None = None) -> list[str]:
+    """Stage every landed file that is not staged yet; returns the keys that now have staged rows.
 
-    The set of staged files is frozen (collected) before anything is
-    written; the fill value is computed once over the landing table as it
-    is now and logged with the run.  A file with no surviving rows writes
-    no partition, so it stays pending and is scanned again next time.
+    ``zones`` is the dimension to take names from, by default the stored one, in which null tokens
+    are NULL.  The set of staged files is frozen (collected) before anything is written; the fill
+    value covers the landing table as it is now and is logged with the run.  A file with no
+    surviving rows writes no partition, so it stays pending and is scanned again next time.
     """
     store.ensure("stg_taxis_data")
-    landing = store.read("taxis")
-    todo = [r.file_name for r in
-            landing.select("file_name").distinct()
+    landed = store.read("landed_files")
+    todo = [r.file_name for r in landed.where("rows > 0").select("file_name")
             .join(store.file_names("stg_taxis_data"), "file_name", "left_anti").collect()]
     if not todo:
         return []
-    stats = staging.passenger_stats(landing).first()
-    rows = staging.stage_trips(landing.where(F.col("file_name").isin(todo)),
-                               store.read("zone_lookup"), F.lit(stats.fill).cast("long"))
+    stats = staging.combined_stats(landed).first()
+    rows = staging.stage_trips(store.read("taxis").where(F.col("file_name").isin(todo)),
+                               store.read("zone_lookup") if zones is None else zones, F.lit(stats.fill).cast("long"))
     store.replace_partitions("stg_taxis_data", rows)
-    if run is not None:
+    staged = [r.file_name for r in store.file_names("stg_taxis_data").where(F.col("file_name").isin(todo)).collect()]
+    if run is not None and staged:
         log = store.spark.createDataFrame(
-            [(run, ",".join(sorted(todo)), stats.rows, stats.counted,
+            [(run, ",".join(sorted(staged)), stats.rows, stats.counted,
               stats.mean_passengers, stats.fill)], store.spec("staging_runs").schema)
         store.append("staging_runs", log)
-    return todo
+    return staged
 
 
 # -- rankings and histories ----------------------------------------------
@@ -167,11 +176,26 @@ def rank_months(store: TableStore, staged_files: list[str], mode: str = "replace
                                 .join(store.read(table).select("month").distinct(), "month", "left_anti")))
         months = sorted(touched | missing)
         if months:
-            store.replace_partitions(table, RANKINGS[table](staged.where(F.col("month").isin(months))))
+            store_ranking(store, table, staged.where(F.col("month").isin(months)))
         done = sorted(set(done) | set(months))
     return done
 
 
+def store_ranking(store: TableStore, table: str, staged: DataFrame) -> None:
+    """Replace the ranking's months that ``staged`` covers.
+
+    Rows are sorted by origin within a month, so that a lookup skips the row groups of other origins.
+    """
+    order = ["month", *ranking_columns(table)]
+    store.replace_partitions(table, RANKINGS[table](staged).repartitionByRange(*order[:2]).sortWithinPartitions(*order))
+
+
+def lookup_stored(store: TableStore, table: str, pickup: str, month) -> DataFrame:
+    """One origin's stored ranking for one month, read from that month's partition alone."""
+    ranking_columns(table)
+    return lookup(store.read(table), table, pickup, month)
+
+
 def rebuild_histories(store: TableStore) -> None:
     """Replace both history tables from the current rankings."""
     for table, (ranking, history) in HISTORIES.items():
@@ -181,13 +205,17 @@ def rebuild_histories(store: TableStore) -> None:
 
 # -- runs -----------------------------------------------------------------
 def daily_run(store: TableStore, listing: DataFrame, source, zone_rows: DataFrame,
-              run: int = 1, rank_mode: str | None = "replace", histories: bool = True) -> RunResult:
-    """One daily run; see the module docstring for the order of steps."""
+              run: int = 1, rank_mode: str | None = "replace", histories: bool = True,
+              dimension: DataFrame | None = None) -> RunResult:
+    """One daily run; see the module docstring for the order of steps.
+
+    Zone names come from ``dimension``, by default the stored zone table.
+    """
     result = RunResult(run)
     load_zones(store, zone_rows)
-    result.staged += stage_pending(store, run)
+    result.staged += stage_pending(store, run, dimension)
     result.landed = ingest_trips(store, listing, source)
-    result.staged += stage_pending(store, run)
+    result.staged += stage_pending(store, run, dimension)
     if rank_mode and (result.staged or rank_mode == "replace"):
         result.months = rank_months(store, result.staged, rank_mode)
         if histories:
@@ -197,15 +225,16 @@ def daily_run(store: TableStore, listing: DataFrame, source, zone_rows: DataFram
 
 def run_until_no_pending(store: TableStore, listing: DataFrame, source, zone_rows: DataFrame,
                          rank_mode: str | None = None, histories: bool = False,
-                         max_runs: int = 10_000) -> list[RunResult]:
-    """Repeat daily runs until one finds nothing to land or stage."""
+                         dimension: DataFrame | None = None) -> list[RunResult]:
+    """Repeat daily runs until one lands no file and stages no row.
+
+    That comes at last after one run for each file: a landed file is recorded, with or without rows.
+    """
     results = []
-    for run in range(1, max_runs + 1):
-        res = daily_run(store, listing, source, zone_rows, run, rank_mode, histories)
-        results.append(res)
-        if not res.did_work:
-            break
-    return results
+    for run in itertools.count(1):
+        results.append(daily_run(store, listing, source, zone_rows, run, rank_mode, histories, dimension))
+        if not results[-1].did_work:
+            return results
 
 
 def fill_values_by_run(listing: DataFrame, landing_rows: DataFrame, **match) -> DataFrame:
@@ -268,7 +297,3 @@ def table_counts(store: TableStore) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def landing_columns(df: DataFrame) -> DataFrame:
-    return df.select(*schemas.LANDING_COLUMNS)

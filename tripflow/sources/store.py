@@ -44,7 +44,20 @@ TABLES = {
     "history_table_borough_rides": TableSpec("final", schemas.BOROUGH_HISTORY, None),
 }
 
-# Extra tables the incremental runs keep: the fill value each staging used.
+# Extra tables the incremental runs keep: what each landed file held (files without rows too), the
+# fill value each staging used, and the CSV lines and objects that could not be landed.
+LANDED_FILES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("counted", T.LongType()),
+    T.StructField("total", T.LongType()),
+])
+REJECTED_LINES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
 RUN_LOG = T.StructType([
     T.StructField("run", T.LongType()),
     T.StructField("file_name", T.StringType()),
@@ -54,6 +67,8 @@ RUN_LOG = T.StructType([
     T.StructField("fill", T.LongType()),
 ])
 TABLES["staging_runs"] = TableSpec("landing", RUN_LOG, None)
+TABLES["landed_files"] = TableSpec("landing", LANDED_FILES, "file_name")
+TABLES["rejected_lines"] = TableSpec("landing", REJECTED_LINES, "file_name")
 
 
 class TableStore:
@@ -142,12 +157,3 @@ class TableStore:
         if spec.partition:
             writer = writer.partitionBy(spec.partition)
         writer.parquet(self.path(name))
-
-    # -- SQL access -------------------------------------------------------
-    def register_views(self, names=None) -> list[str]:
-        """Expose tables to Spark SQL as temporary views named after them."""
-        done = []
-        for name in names or TABLES:
-            self.read(name).createOrReplaceTempView(name)
-            done.append(name)
-        return done

@@ -1,89 +1,60 @@
 """Land, stage and rank trip files as they arrive, with Structured Streaming.
 
-The file source hands over new files in upload (modification-time) order,
-``max_files_per_trigger`` at a time, and records what it handed over in the
-checkpoint, so a restart resumes after the last committed trigger.  Each
-trigger is processed by ``foreachBatch``:
+The stream carries records of uploaded objects, as a bucket's notifications do, not the trips.  Each
+trigger takes the next record files and, for each trip file named in them, in upload order:
 
-1. land the trigger's trip files that are not landed yet (whole
-   ``file_name`` partitions replaced at commit, so a replayed trigger
-   lands nothing twice and a failed one leaves nothing half landed);
-2. optionally stage every landed file not staged yet, with the fill value
-   over everything landed so far;
-3. optionally re-rank the months that staging touched.
+1. lands the whole file through a trip source, however many data files it is stored in, unless it is
+   landed already;
+2. optionally stages every landed file not staged yet, with the fill value over everything landed;
+3. optionally re-ranks the months that staging touched.
+
+The checkpoint records which records were handed over, so a restart resumes after the last committed
+trigger; a replayed trigger finds its files landed and adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow import schemas
-from tripflow.functions import text
 from tripflow.plans import incremental as inc
 from tripflow.sources.bucket import DEFAULT_KIND, DEFAULT_YEAR, is_trip_file
 from tripflow.sources.store import TableStore
 
 
-def landing_row_stream(spark: SparkSession, folder: str, fmt: str = "parquet",
-                       max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of landing rows (trip columns plus lineage) from files in ``folder``."""
-    return (spark.readStream.schema(schemas.LANDING).format(fmt)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .load(folder))
+def upload_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """A stream of object records (``object_key``, ``last_modified``, ...) from Parquet files in ``folder``."""
+    return (spark.readStream.schema(schemas.BUCKET_OBJECTS)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
 
 
-def csv_trip_stream(spark: SparkSession, root: str, bucket: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of landing rows from headered trip CSV files under ``root``.
+def upload_handler(store: TableStore, source, stage: bool = False, rank: bool = False, zones: DataFrame | None = None,
+                   kind: str = DEFAULT_KIND, year: str = DEFAULT_YEAR):
+    """The ``foreachBatch`` function for a stream of object records.
 
-    Columns follow the trip file order; ``file_name`` is the path relative
-    to ``root`` and ``bucket`` the given name.  Files in subfolders are
-    included.
+    ``source`` reads whole trip files by key; ``zones`` is the dimension to stage with, by default the
+    stored one.
     """
-    raw = (spark.readStream.schema(_csv_string_schema()).option("header", "true")
-           .option("recursiveFileLookup", "true")
-           .option("maxFilesPerTrigger", max_files_per_trigger).csv(root))
-    prefix = root.rstrip("/") + "/"
-    key = F.regexp_replace(F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")),
-                           r"^.*?" + _escape(prefix.split(":", 1)[-1]), "")
-    cols = [text.null_tokens_to_null(F.col(n)).cast(t).alias(n) for n, t in schemas.TRIP_COLUMNS]
-    return raw.select(*cols, F.lit(bucket).alias("bucket"), key.alias("file_name"))
-
-
-def _csv_string_schema() -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType()) for n in schemas.TRIP_COLUMN_NAMES])
-
-
-def _escape(s: str) -> str:
-    return "".join("\\" + ch if ch in r"\.^$|?*+()[]{}" else ch for ch in s)
-
-
-def trip_batch_handler(store: TableStore, stage: bool, rank: bool,
-                       kind: str = DEFAULT_KIND, year: str = DEFAULT_YEAR):
-    """The ``foreachBatch`` function for a landing-row stream."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(is_trip_file(F.col("file_name"), kind, year))
-        keys = [r.file_name for r in rows.select("file_name").distinct().collect()]
+        uploads = (batch.where(is_trip_file(F.col("object_key"), kind, year))
+                   .groupBy("object_key").agg(F.min("last_modified").alias("at")).orderBy("at", "object_key").collect())
         store.ensure("taxis")
-        landed = {r.file_name for r in store.file_names("taxis").collect()}
-        new = sorted(set(keys) - landed)
-        if new:
-            store.replace_partitions("taxis", rows.where(F.col("file_name").isin(new)))
-        if stage:
-            staged = inc.stage_pending(store)
-            if rank:
-                inc.rank_months(store, staged, "replace", tables=("popular_destination_zones",))
+        for key in [upload.object_key for upload in uploads]:
+            if store.file_names("landed_files").where(F.col("file_name") == key).isEmpty():
+                inc.land_files(store, source, [key])
+            if stage:
+                staged = inc.stage_pending(store, zones=zones)
+                if rank:
+                    inc.rank_months(store, staged, "replace", tables=("popular_destination_zones",))
     return handle
 
 
-def start_trip_stream(stream: DataFrame, store: TableStore, checkpoint: str,
-                      stage: bool = False, rank: bool = False,
-                      available_now: bool = True) -> StreamingQuery:
-    """Start landing (and optionally staging and ranking) a landing-row stream."""
-    writer = (stream.writeStream.foreachBatch(trip_batch_handler(store, stage, rank))
+def start_trip_stream(uploads: DataFrame, store: TableStore, source, checkpoint: str, available_now: bool = True,
+                      **handling) -> StreamingQuery:
+    """Start landing the trip files named in a stream of object records; see ``upload_handler``."""
+    writer = (uploads.writeStream.foreachBatch(upload_handler(store, source, **handling))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
