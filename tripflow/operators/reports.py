@@ -122,3 +122,29 @@ def approx_trip_distance_quantiles(staged: DataFrame, accuracy: int = 10000) ->
             .select("month", "pickup_borough", "n_trips",
                     F.col("_q")[0].cast("float").alias("p50"),
                     F.col("_q")[1].cast("float").alias("p90")))
+
+
+def destination_rank_moves(ranking: DataFrame) -> DataFrame:
+    """Each destination's rank in a month and in the pickup zone's latest earlier ranked month.
+
+    A NULL rank means that the destination vanished, a NULL previous rank that it is new.
+    """
+    by_zone = Window.partitionBy("pickup_zone").orderBy("month")
+    months = (ranking.select("pickup_zone", "month").distinct()
+              .withColumn("previous_month", F.lag("month").over(by_zone)).where("previous_month is not null"))
+    none = F.lit(None).cast("long")
+    now = ranking.join(months, ["pickup_zone", "month"]).withColumns({"rank": F.col(RANK_COLUMN), "previous_rank": none})
+    before = (ranking.withColumnRenamed("month", "previous_month").join(months, ["pickup_zone", "previous_month"])
+              .withColumns({"rank": none, "previous_rank": F.col(RANK_COLUMN)}))
+    return (now.unionByName(before).groupBy("month", "pickup_zone", "dropoff_zone", "previous_month")
+            .agg(F.max("rank").alias("rank"), F.max("previous_rank").alias("previous_rank")))
+
+
+def zone_history_gaps(ranking: DataFrame) -> DataFrame:
+    """Calendar months in which a pickup zone's rank has no holder between two months that have one."""
+    by_rank = Window.partitionBy("pickup_zone", RANK_COLUMN).orderBy("month")
+    held = ranking.select("pickup_zone", RANK_COLUMN, F.to_date("month").alias("held"), F.col("dropoff_zone").alias("dropoff_before"),
+                          F.lead(F.to_date("month")).over(by_rank).alias("next_held"), F.lead("dropoff_zone").over(by_rank).alias("dropoff_after"))
+    missing = F.sequence(F.add_months("held", 1), F.add_months("next_held", -1), F.expr("interval 1 month"))
+    return (held.where(F.col("next_held") > F.add_months("held", 1))
+            .select("pickup_zone", RANK_COLUMN, F.explode(missing).cast("timestamp_ntz").alias("month"), "dropoff_before", "dropoff_after"))

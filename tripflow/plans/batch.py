@@ -175,6 +175,16 @@ def current_rank_holders(spark: SparkSession, folder: str) -> DataFrame:
     return reports.current_rank_holders(popular_zones(spark, folder))
 
 
+def destination_rank_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """How each destination's rank moved since the pickup zone's previous ranked month."""
+    return reports.destination_rank_moves(popular_zones(spark, folder))
+
+
+def zone_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a rank is absent between two months that have it."""
+    return reports.zone_history_gaps(popular_zones(spark, folder))
+
+
 def ranking_ties(spark: SparkSession, folder: str) -> DataFrame:
     """Where the zone ranking had to break ties between equal totals."""
     return reports.ranking_ties(staged_trips(spark, folder))
@@ -219,11 +229,6 @@ def infer_landing_schema(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.infer_landing_schema(tables.trip_file_lines(spark, folder))
 
 
-def parse_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted uploaded lines as typed landing rows."""
-    return uploads.parse_trip_lines(tables.trip_file_lines(spark, folder))
-
-
 def validate_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected uploaded lines, each with its reason."""
     return uploads.validate_trip_lines(tables.trip_file_lines(spark, folder))

@@ -47,3 +47,8 @@ def trip_file_lines(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Ranking lookup requests: id, arrival time, table, pickup, month."""
     return read_table(spark, folder, "lookup_requests")
+
+
+def bucket_csv_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV objects of the source bucket with their text: object_key, bucket, last_modified, content."""
+    return read_table(spark, folder, "bucket_csv_objects")

@@ -44,11 +44,29 @@ def split_fields(line: Column) -> Column:
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Lines without a trailing carriage return, empty lines dropped."""
-    body = F.regexp_replace(F.col("line"), r"\r$", "")
+    body = F.regexp_replace(F.col("line"), r"\r+$", "")
     return (lines.select("file_name", "line_no", body.alias("line"))
             .where((F.col("line") != "") | (F.col("line_no") == 1)))
 
 
+def object_lines(objects: DataFrame) -> DataFrame:
+    """The numbered lines of text objects (``object_key``, ``content``)."""
+    return (objects.select(F.col("object_key").alias("file_name"), F.posexplode(F.split("content", "\n")).alias("pos", "line"))
+            .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+
+
+def zone_rows(objects: DataFrame) -> DataFrame:
+    """Zone dimension rows of CSV objects, by column name; ``file_name`` is the key without ``.csv``.
+
+    Text stays as written, null tokens included.
+    """
+    fields = data_lines(object_lines(objects))
+    named = fields.select("file_name", *[field_of(n).cast(t).alias(n) for n, t in schemas.ZONE_FILE_COLUMNS])
+    buckets = objects.select(F.col("object_key").alias("file_name"), "bucket")
+    return (named.join(buckets, "file_name").withColumn("file_name", F.regexp_replace("file_name", r"\.csv$", ""))
+            .select(*schemas.ZONES.fieldNames()))
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: normalized header names and their count."""
     first = clean_lines(lines).where(F.col("line_no") == 1)
@@ -127,10 +145,15 @@ def rejection_reason() -> Column:
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with each trip column's value projected once, and a reason."""
+    """Data lines with each trip column's value (``_v_<name>``) and ``reason``.
+
+    Values and reason leave a generator of one row for each line: a filter on the reason then stays
+    above it, and each line is split and checked once instead of once for every condition.
+    """
     d = data_lines(lines)
     d = d.select("*", *[value_of(n).alias(f"_v_{n}") for n in schemas.TRIP_COLUMN_NAMES])
-    return d.withColumn("reason", rejection_reason())
+    checked = F.struct(*[_v(n).alias(f"_v_{n}") for n in schemas.TRIP_COLUMN_NAMES], rejection_reason().alias("reason"))
+    return d.select("file_name", "line_no", "line", F.inline(F.array(checked)))
 
 
 def validate_trip_lines(lines: DataFrame) -> DataFrame:
