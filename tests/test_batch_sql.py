@@ -34,8 +34,7 @@ def test_odd_tables_match(spark):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     duck = compare.duckdb_over(odd)
-    for name in ("stage_trips", "popular_zones", "popular_boroughs", "zone_history",
-                 "borough_history", "answer_lookup_requests", "zone_dimension_issues"):
+    for name in ("landed_files", "landing_mean_passengers", "unmatched_locations", "repeated_trip_ids", "zone_dimension_issues"):
         got = compare.rows_of_spark(getattr(batch, name)(spark, odd))
         want = compare.rows_of_duckdb(duck, getattr(batch_sql, name.upper() + "_SQL"))
         problem = compare.diff(got, want)

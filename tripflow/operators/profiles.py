@@ -98,8 +98,8 @@ def trip_quality_by_file(landing: DataFrame, zones: DataFrame) -> DataFrame:
         weighted(F.col("tpep_pickup_datetime").isNotNull()
                  & (F.trunc(pickup, "month") != fm)).alias("out_of_month"),
         weighted(F.col("total_amount") < 0).alias("negative_total"),
-        weighted(F.col("pulocationid").isNull() | F.col("_pu_known").isNull()).alias("unknown_pickup_zone"),
-        weighted(F.col("dolocationid").isNull() | F.col("_do_known").isNull()).alias("unknown_dropoff_zone"),
+        weighted(F.col("pulocationid").isNotNull() & F.col("_pu_known").isNull()).alias("unknown_pickup_zone"),
+        weighted(F.col("dolocationid").isNotNull() & F.col("_do_known").isNull()).alias("unknown_dropoff_zone"),
         weighted(_null_trip_key()).alias("null_trip_id"),
         (F.sum(n) - F.count(F.lit(1))).cast("long").alias("exact_repeats"),
     )
@@ -130,7 +130,7 @@ def repeated_trip_ids(landing: DataFrame) -> DataFrame:
     """Trip keys held by two or more rows: rows, distinct hashed tuples, files."""
     hashed = ["vendorid", "passenger_count", "tpep_pickup_datetime", "tpep_dropoff_datetime",
               "pulocationid", "dolocationid", "trip_distance", "total_amount"]
-    keyed = text.with_trip_key(landing.select(*schemas.LANDING_COLUMNS))
+    keyed = text.with_trip_key(landing.where(~_null_trip_key()).select(*schemas.LANDING_COLUMNS))
     return (keyed.groupBy("unique_id")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.countDistinct(F.struct(*hashed)).alias("n_variants"),

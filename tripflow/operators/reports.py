@@ -146,5 +146,5 @@ def zone_history_gaps(ranking: DataFrame) -> DataFrame:
     held = ranking.select("pickup_zone", RANK_COLUMN, F.to_date("month").alias("held"), F.col("dropoff_zone").alias("dropoff_before"),
                           F.lead(F.to_date("month")).over(by_rank).alias("next_held"), F.lead("dropoff_zone").over(by_rank).alias("dropoff_after"))
     missing = F.sequence(F.add_months("held", 1), F.add_months("next_held", -1), F.expr("interval 1 month"))
-    return (held.where(F.col("next_held") > F.add_months("held", 1))
-            .select("pickup_zone", RANK_COLUMN, F.explode(missing).cast("timestamp_ntz").alias("month"), "dropoff_before", "dropoff_after"))
+    return (held.where(F.col("next_held") > F.add_months("held", 1)).withColumn("month", F.explode(missing))
+            .select("pickup_zone", RANK_COLUMN, F.col("month").cast("timestamp_ntz").alias("month"), "dropoff_before", "dropoff_after"))

@@ -9,160 +9,6 @@ which renders them as C does.
 
 from __future__ import annotations
 
-# Staged trips: month check, key, dates, both zone roles, filled count.
-STAGED_TRIPS_CTE = r"""
-fill_value AS (
-  SELECT CASE WHEN count(passenger_count) > 0 THEN
-           sign(sum(passenger_count)) *
-           ((2 * abs(sum(passenger_count)::BIGINT) + count(passenger_count)) // (2 * count(passenger_count)))
-         END::BIGINT AS fill
-  FROM trip_records
-),
-staged AS (
-  SELECT
-    md5(coalesce(t.vendorid::VARCHAR, 'no_vendorid') || coalesce(t.passenger_count::VARCHAR, 'no_vendorid')
-        || t.tpep_pickup_datetime || t.tpep_dropoff_datetime || t.pulocationid::VARCHAR
-        || t.dolocationid::VARCHAR || printf('%.6g', t.trip_distance) || printf('%.6g', t.total_amount)) AS unique_id,
-    date_trunc('month', t.tpep_pickup_datetime::TIMESTAMP)::TIMESTAMP AS month,
-    t.tpep_pickup_datetime::TIMESTAMP::DATE::TIMESTAMP AS day,
-    t.*,
-    p.borough AS pickup_borough,
-    coalesce(p.zone, 'Unknown') AS pickup_zone,
-    coalesce(p.service_zone, 'Unknown') AS pickup_service_zone,
-    d.borough AS dropoff_borough,
-    coalesce(d.zone, 'Unknown') AS dropoff_zone,
-    coalesce(d.service_zone, 'Unknown') AS dropoff_service_zone,
-    coalesce(t.passenger_count, f.fill)::DECIMAL(10,0) AS c_passenger_count
-  FROM trip_records t
-  CROSS JOIN fill_value f
-  LEFT JOIN zone_lookup p ON t.pulocationid = p.locationid
-  LEFT JOIN zone_lookup d ON t.dolocationid = d.locationid
-  WHERE t.tpep_pickup_datetime IS NOT NULL
-    AND date_trunc('month', t.tpep_pickup_datetime::TIMESTAMP)::DATE
-        = strptime(regexp_extract(t.file_name, '(\d{4}-\d{2})\.csv$', 1), '%Y-%m')::DATE
-),
-rankable AS (SELECT * FROM staged WHERE total_amount >= 0),
-zone_pairs AS (
-  SELECT month, pickup_zone, dropoff_zone,
-         sum(c_passenger_count)::BIGINT AS passengers, count(*)::BIGINT AS trips
-  FROM rankable GROUP BY ALL
-),
-zone_ranking AS (
-  SELECT month, pickup_zone, dropoff_zone, passengers,
-         row_number() OVER (PARTITION BY month, pickup_zone
-                            ORDER BY passengers DESC NULLS FIRST, dropoff_zone ASC NULLS LAST)::BIGINT
-           AS rank_sum_passenger_count
-  FROM zone_pairs
-),
-borough_pairs AS (
-  SELECT month, pickup_borough, dropoff_borough,
-         count(unique_id)::BIGINT AS rides, count(*)::BIGINT AS trips,
-         sum(c_passenger_count)::BIGINT AS passengers
-  FROM rankable GROUP BY ALL
-),
-borough_ranking AS (
-  SELECT month, pickup_borough, dropoff_borough, rides,
-         row_number() OVER (PARTITION BY month, pickup_borough
-                            ORDER BY rides DESC NULLS FIRST, dropoff_borough ASC NULLS LAST)::BIGINT
-           AS rank_sum_passenger_count
-  FROM borough_pairs
-)
-"""
-
-
-def _with(body: str) -> str:
-    return "WITH " + STAGED_TRIPS_CTE.strip() + "\n" + body.strip()
-
-
-STAGE_TRIPS_SQL = _with("SELECT * FROM staged")
-
-POPULAR_ZONES_SQL = _with(
-    "SELECT month, pickup_zone, dropoff_zone, rank_sum_passenger_count FROM zone_ranking")
-
-POPULAR_BOROUGHS_SQL = _with(
-    "SELECT month, pickup_borough, dropoff_borough, rank_sum_passenger_count FROM borough_ranking")
-
-ZONE_HISTORY_SQL = _with("""
-SELECT month, pickup_zone, dropoff_zone, rank_sum_passenger_count, lag_d FROM (
-  SELECT *, lag(dropoff_zone) OVER (PARTITION BY rank_sum_passenger_count, pickup_zone ORDER BY month) AS lag_d
-  FROM zone_ranking)
-WHERE dropoff_zone <> lag_d OR lag_d IS NULL
-""")
-
-BOROUGH_HISTORY_SQL = _with("""
-SELECT month, pickup_borough, dropoff_borough, rank_sum_passenger_count, lag_d FROM (
-  SELECT *, lag(dropoff_borough) OVER (PARTITION BY rank_sum_passenger_count, pickup_borough ORDER BY month) AS lag_d
-  FROM borough_ranking)
-WHERE dropoff_borough <> lag_d OR lag_d IS NULL
-""")
-
-LOOKUP_ZONE_SQL = _with("""
-SELECT strftime(month, '%Y-%m-%d') AS month, pickup_zone, dropoff_zone, rank_sum_passenger_count
-FROM zone_ranking
-WHERE pickup_zone = 'Central Terminal' AND month = TIMESTAMP '2019-08-01 00:00:00'
-ORDER BY rank_sum_passenger_count
-""")
-
-LOOKUP_BOROUGH_SQL = _with("""
-SELECT strftime(month, '%Y-%m-%d') AS month, pickup_borough, dropoff_borough, rank_sum_passenger_count
-FROM borough_ranking
-WHERE pickup_borough = 'Northbridge' AND month = TIMESTAMP '2019-08-01 00:00:00'
-ORDER BY rank_sum_passenger_count
-""")
-
-ZONE_PAIR_PASSENGERS_SQL = _with(
-    "SELECT month, pickup_zone, dropoff_zone, passengers, trips FROM zone_pairs")
-
-BOROUGH_PAIR_RIDES_SQL = _with(
-    "SELECT month, pickup_borough, dropoff_borough, rides, trips, passengers FROM borough_pairs")
-
-TOP_DESTINATIONS_SQL = _with("""
-SELECT month, pickup_zone, rank_sum_passenger_count, dropoff_zone, passengers
-FROM zone_ranking WHERE rank_sum_passenger_count <= 3
-""")
-
-DAILY_ZONE_PASSENGERS_SQL = _with("""
-SELECT day, pickup_zone, count(*)::BIGINT AS trips, sum(c_passenger_count)::BIGINT AS passengers
-FROM rankable GROUP BY ALL
-""")
-
-ORIGIN_MONTHLY_TOTALS_SQL = _with("""
-, monthly AS (
-  SELECT month, pickup_zone, sum(c_passenger_count)::BIGINT AS passengers,
-         count(DISTINCT dropoff_zone)::BIGINT AS destinations
-  FROM rankable GROUP BY ALL)
-SELECT m.month, m.pickup_zone, m.passengers, m.destinations, p.passengers AS prev_passengers
-FROM monthly m LEFT JOIN monthly p
-  ON p.pickup_zone = m.pickup_zone AND p.month = m.month - INTERVAL 1 MONTH
-""")
-
-RANKING_TIES_SQL = _with("""
-SELECT month, pickup_zone, passengers, count(*)::BIGINT AS n_destinations,
-       min(rank_sum_passenger_count) AS first_rank, max(rank_sum_passenger_count) AS last_rank
-FROM zone_ranking GROUP BY month, pickup_zone, passengers HAVING count(*) >= 2
-""")
-
-CURRENT_RANK_HOLDERS_SQL = _with("""
-, flagged AS (
-  SELECT *, lag(dropoff_zone) OVER (PARTITION BY rank_sum_passenger_count, pickup_zone ORDER BY month) AS lag_d
-  FROM zone_ranking)
-SELECT pickup_zone, rank_sum_passenger_count, arg_max(dropoff_zone, month) AS dropoff_zone,
-       max(month) AS last_month,
-       max(CASE WHEN dropoff_zone <> lag_d OR lag_d IS NULL THEN month END) AS since_month
-FROM flagged GROUP BY pickup_zone, rank_sum_passenger_count
-""")
-
-RANK_ONE_STREAKS_SQL = _with("""
-, firsts AS (
-  SELECT month, pickup_zone, dropoff_zone,
-         year(month) * 12 + month(month)
-           - row_number() OVER (PARTITION BY pickup_zone, dropoff_zone ORDER BY month) AS run
-  FROM zone_ranking WHERE rank_sum_passenger_count = 1)
-SELECT pickup_zone, min(month) AS first_month, dropoff_zone, max(month) AS last_month,
-       count(*)::BIGINT AS months
-FROM firsts GROUP BY pickup_zone, dropoff_zone, run
-""")
-
 TRIP_UNIQUE_IDS_SQL = r"""
 SELECT file_name, hash_input, md5(hash_input) AS unique_id FROM (
   SELECT file_name,
@@ -208,20 +54,6 @@ WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT locationid FROM zon
 GROUP BY role, location_id
 """
 
-RECONCILE_STAGE_COUNTS_SQL = _with(r"""
-, landed AS (SELECT file_name, count(*)::BIGINT AS landing_rows FROM trip_records GROUP BY file_name),
-in_month AS (
-  SELECT file_name, count(*)::BIGINT AS n FROM trip_records
-  WHERE tpep_pickup_datetime IS NOT NULL
-    AND date_trunc('month', tpep_pickup_datetime::TIMESTAMP)::DATE
-        = strptime(regexp_extract(file_name, '(\d{4}-\d{2})\.csv$', 1), '%Y-%m')::DATE
-  GROUP BY file_name),
-staged_n AS (SELECT file_name, count(*)::BIGINT AS n FROM staged GROUP BY file_name)
-SELECT l.file_name, l.landing_rows, coalesce(i.n, 0)::BIGINT AS in_month_rows,
-       coalesce(s.n, 0)::BIGINT AS staged_rows
-FROM landed l LEFT JOIN in_month i USING (file_name) LEFT JOIN staged_n s USING (file_name)
-""")
-
 REPEATED_TRIP_IDS_SQL = r"""
 WITH k AS (""" + TRIP_UNIQUE_IDS_SQL.replace(
     "SELECT file_name, hash_input, md5(hash_input) AS unique_id FROM (",
@@ -273,32 +105,3 @@ UNION ALL SELECT 'token_text', locationid, count(*) FROM zone_lookup
      OR service_zone IN (SELECT tok FROM tokens)
   GROUP BY locationid
 """
-
-ANSWER_LOOKUP_REQUESTS_SQL = _with(r"""
-, req AS (
-  SELECT DISTINCT ON (request_id) request_id, table_name, pickup, month AS month_text,
-    CASE WHEN table_name IS NULL OR table_name NOT IN ('popular_destination_zones', 'popular_destination_borough_rides')
-           THEN 'unknown_table'
-         WHEN pickup IS NULL OR month IS NULL THEN 'missing_value'
-         WHEN NOT regexp_matches(month, '^\d{4}-\d{2}-\d{2}$') OR try_strptime(month, '%Y-%m-%d') IS NULL
-           THEN 'bad_month' END AS status0
-  FROM lookup_requests),
-ranks AS (
-  SELECT 'popular_destination_zones' AS tname, pickup_zone AS rp, month AS rm, dropoff_zone AS dropoff,
-         rank_sum_passenger_count AS rnk FROM zone_ranking
-  UNION ALL
-  SELECT 'popular_destination_borough_rides', pickup_borough, month, dropoff_borough,
-         rank_sum_passenger_count FROM borough_ranking),
-joined AS (
-  SELECT r.request_id, r.pickup, r.status0, k.rm, k.dropoff, k.rnk
-  FROM req r LEFT JOIN ranks k
-    ON r.status0 IS NULL AND k.tname = r.table_name AND k.rp = r.pickup
-   AND k.rm = try_strptime(r.month_text, '%Y-%m-%d'))
-SELECT request_id,
-       coalesce(status0, CASE WHEN rnk IS NULL THEN 'no_rows' ELSE 'ok' END) AS status,
-       CASE WHEN status0 IS NULL AND rnk IS NOT NULL THEN strftime(rm, '%Y-%m-%d') END AS month,
-       pickup,
-       CASE WHEN status0 IS NULL AND rnk IS NOT NULL THEN dropoff END AS dropoff,
-       CASE WHEN status0 IS NULL AND rnk IS NOT NULL THEN rnk END AS rank
-FROM joined
-""")
