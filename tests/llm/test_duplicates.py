@@ -2,7 +2,7 @@
 
 import itertools
 
-from conftest import SCHEMA, changed, prose
+from corpora import SCHEMA, changed, prose
 from tripflow.llm.components import components
 from tripflow.llm.line_duplicates import line_groups, without_repeated_lines
 from tripflow.llm.near_duplicates import near_duplicates

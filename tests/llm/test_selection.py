@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from conftest import SCHEMA, changed, prose
+from corpora import SCHEMA, changed, prose
 from tripflow.llm import decontamination, fingerprints, language, quality, url_rules
 
 
