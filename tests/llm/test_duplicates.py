@@ -25,7 +25,7 @@ def test_components_of_a_chain_a_star_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (500, 501), (501, 500)]
     found = {row.node: row.root for row in components(spark.createDataFrame(links, "a long, b long")).collect()}
     want = smallest_reachable({x for link in links for x in link if x is not None}, [link for link in links if None not in link])
-    assert found == want
+    assert found == {node: root for node, root in want.items() if node != root}
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
@@ -55,7 +55,9 @@ def test_lines_keep_one_of_each_group(spark, no_documents):
     lines = line_groups(docs).collect()
     assert [(row.doc_id, row.line_no) for row in lines if row.kept and row.line_no == 0] == [(0, 0)]
     assert all(row.kept for row in lines if row.line_no == 1)
-    assert sum(row.kept for row in lines if row.line_no == 3) == 1
+    sets = {i: {line[j : j + 5] for j in range(len(line) - 4)} for i, line in enumerate(text.split("\n")[3] for text in texts)}
+    root = smallest_reachable(sets, [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])])
+    assert {row.doc_id for row in lines if row.kept and row.line_no == 3} == set(root.values()) and len(set(root.values())) < 6
     left = {row.doc_id: row.text for row in without_repeated_lines(docs).collect()}
     assert left[0] == texts[0] and left[5] == f"{prose(15, 20)}\n" and left[50] is None and left[51] == "" and left[52] == ""
     assert without_repeated_lines(docs).columns == docs.columns

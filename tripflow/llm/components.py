@@ -17,7 +17,7 @@ def _state(edges: DataFrame) -> tuple:
 def components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """Columns ``node`` and ``root``: the smallest node that each linked node can reach.
 
-    Nodes without a link to another node are absent, as are links with a null end.  Each turn hooks
+    Roots themselves and nodes without a link to another node are absent, as are links with a null end.  Each turn hooks
     every node to the smallest neighbour of its neighbours (first for larger neighbours, then for
     smaller ones), which halves the distances to the roots or better; it ends when a turn changes
     nothing.  A component of any size only adds rows, never a long list in one row, and minima are
