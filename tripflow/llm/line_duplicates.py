@@ -2,7 +2,7 @@
 
 A line's signature comes from its character shingles: the nine characters from the start of each
 word, or from every character in scripts that write without blanks.  Their hashes are sorted around
-a circle.  From each of BANDS fixed points the next two hashes make a band, which is what the two
+a circle.  From each of BANDS fixed points the next BAND_SIZE hashes make a band, which is what the
 smallest values under a hash function of its own would be; lines that share a band are candidates.
 
 Each candidate is compared with two lines of its band, picked by a different order in every band, so
@@ -20,26 +20,29 @@ from tripflow.llm.block_filter import block_filter, possible_rows
 from tripflow.llm.components import components
 from tripflow.llm.tables import documents, written
 
-BANDS = 8
-_STARTS = r"(?:^|(?<=[^\p{L}\p{N}\p{M}])|(?<=\p{Lo}))(?=(\S.{0,8}))"
+BANDS = 12
+#: Hashes in a band: the more, the fewer unlike lines share one.
+BAND_SIZE = 3
+#: Captures nine characters, then moves on by a word, or by one letter of a script without blanks.
+_STARTS = r"(?=(\S.{0,8}))(?:\p{Lo}|[^\s\p{Lo}]+)\s*"
 _EVERY = r"(?s)(?=(.{5}))"
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Every line that isn't blank, with its number and a 64-bit key of its trimmed text."""
     lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(F.col(text_column), "\n")).alias("line_no", "line"))
-    lines = lines.select("doc", "line_no", F.regexp_replace("line", r"^\s+|\s+$", "").alias("line"))
+    lines = lines.select("doc", "line_no", F.btrim("line", F.lit(" \t\r\f\v")).alias("line"))
     return lines.where("line <> ''").withColumn("line_key", F.xxhash64("line"))
 
 
 def _bands(line: Column, rows: DataFrame) -> DataFrame:
-    """``rows`` with ``bands``: for each fixed point on the circle of hashes, a key of the next two."""
+    """``rows`` with ``bands``: for each fixed point on the circle of hashes, a key of the next few."""
     points = [-(1 << 63) + (2 * i + 1) * (1 << 63) // BANDS for i in range(BANDS)]
     marks = F.array(*[F.lit(point).cast("bigint") for point in points])
     rows = rows.withColumn("shingles", F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(_STARTS), 1), lambda x: F.xxhash64(x))))
     rows = rows.withColumn("marked", F.sort_array(F.concat("shingles", marks))).withColumn("shingles", F.sort_array("shingles"))
-    rows = rows.withColumn("shingles", F.concat("shingles", F.slice("shingles", 1, 2)))
-    after = [F.slice("shingles", F.array_position("marked", F.lit(point).cast("bigint")).cast("int") - i, 2) for i, point in enumerate(points)]
+    rows = rows.withColumn("shingles", F.concat("shingles", F.slice("shingles", 1, BAND_SIZE)))
+    after = [F.slice("shingles", F.array_position("marked", F.lit(point).cast("bigint")).cast("int") - i, BAND_SIZE) for i, point in enumerate(points)]
     return rows.withColumn("bands", F.array(*[F.xxhash64(F.lit(i), pair) for i, pair in enumerate(after)])).drop("shingles", "marked")
 
 
@@ -57,15 +60,21 @@ def _candidates(lines: DataFrame) -> DataFrame:
     return pairs.where("line_key <> other").select(F.least("line_key", "other").alias("a"), F.greatest("line_key", "other").alias("b")).distinct()
 
 
+def _every(line: str) -> Column:
+    """32-bit hashes of all distinct five-character shingles of a line, or of a shorter line itself."""
+    hashes = F.transform(F.regexp_extract_all(line, F.lit(_EVERY), 1), lambda shingle: F.hash(shingle))
+    return F.when(F.length(line) < 5, F.array(F.hash(line))).otherwise(F.array_distinct(hashes))
+
+
 def _links(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The pairs whose lines share enough of all their five-character shingles."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
     texts = possible_rows(lines.select("line_key", "line"), F.col("line_key"), block_filter(F.col("line_key"), ends)).dropDuplicates(["line_key"])
-    every = F.array_distinct(F.regexp_extract_all("line", F.lit(_EVERY), 1))
-    sets = written(texts.select("line_key", F.when(F.length("line") < 5, F.array("line")).otherwise(every).alias("shingles")), "lines")
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    shared = F.size(F.array_intersect("left", "right"))
-    return both.withColumn("shared", shared).where(100 * F.col("shared") >= percent * (F.size("left") + F.size("right") - F.col("shared"))).select("a", "b")
+    sets = written(texts.select("line_key", _every("line").alias("shingles")), "lines").withColumn("size", F.size("shingles"))
+    both = pairs.join(sets.toDF("a", "left", "left_size"), "a").join(sets.toDF("b", "right", "right_size"), "b")
+    least, most = F.least("left_size", "right_size"), F.greatest("left_size", "right_size")
+    both = both.where(F.lit(100) * least >= F.lit(percent) * most).withColumn("shared", F.size(F.array_intersect("left", "right")))
+    return both.where(F.lit(100) * F.col("shared") >= F.lit(percent) * (least + most - F.col("shared"))).select("a", "b")
 
 
 def line_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
