@@ -13,11 +13,13 @@ text that differs is encoded again from its bytes.
 from __future__ import annotations
 
 import heapq
+import itertools
 import os
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ from tripflow.llm.wordhash import mix, span_hashes
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 REMEMBERED = 300_000
+#: Texts that are encoded at a time.
+_TOGETHER = 500
 _SEED = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,28 +89,36 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.pieces = dict(zip(ranks.values(), ranks))
+        ordered = sorted(ranks, key=ranks.get)
+        self._sizes, self._starts = np.zeros((2, max(ranks.values()) + 1), np.int64)
+        self._sizes[[ranks[piece] for piece in ordered]] = [len(piece) for piece in ordered]
+        self._starts[:] = np.cumsum(self._sizes) - self._sizes
+        self._bytes = np.frombuffer(b"".join(ordered), np.uint8)
         raw = np.frombuffer(b"".join(ranks), np.uint8)
         ends = np.cumsum([len(piece) for piece in ranks])
         keys = span_hashes(raw, np.append(0, ends[:-1]), ends)
+        self._pairs = [-1] * (1 << 16)
+        for piece, rank in ranks.items():
+            if len(piece) == 2:
+                self._pairs[piece[0] << 8 | piece[1]] = rank
         self.table = PerfectHash.build(keys)
         slots = self.table.find(keys)
         self.checks = np.zeros(len(keys), np.uint64)
         self.checks[slots] = keys
         self.ids = np.zeros(len(keys), np.int64)
         self.ids[slots] = list(ranks.values())
-        self._young: dict[bytes, list[int]] = {}
-        self._old: dict[bytes, list[int]] = {}
+        self._young: dict[bytes, tuple[int, ...]] = {}
+        self._old: dict[bytes, tuple[int, ...]] = {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_young": {}, "_old": {}}
 
-    def merge(self, piece: bytes) -> list[int]:
+    def merge(self, piece: bytes) -> tuple[int, ...]:
         """Ids of one pre-token: the pair of neighbours with the lowest rank merges until none is left."""
-        rank_of, n = self.ranks.get, len(piece)
+        rank_of, n, pairs = self.ranks.get, len(piece), self._pairs
         bits = n.bit_length()
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        wait = [rank_of(piece[i : i + 2], -1) for i in range(n - 1)]  # rank of the pair that starts here
+        wait = [pairs[a << 8 | b] for a, b in zip(piece, piece[1:])]  # rank of the pair that starts here
         wait.append(-1)
         heap = [rank << bits | i for i, rank in enumerate(wait) if rank >= 0]
         heapq.heapify(heap)
@@ -132,9 +144,9 @@ class Vocabulary:
         while i < n:
             out.append(self.ranks[piece[i : after[i]]])
             i = after[i]
-        return out
+        return tuple(out)
 
-    def remember(self, piece: bytes) -> list[int]:
+    def remember(self, piece: bytes) -> tuple[int, ...]:
         """As merge(), for a piece that is not among the latest ones."""
         if len(self._young) >= REMEMBERED:
             self._old, self._young = self._young, {}
@@ -142,25 +154,50 @@ class Vocabulary:
         return ids
 
     def encode(self, text: str | None) -> list[int]:
-        data, bounds = pretokens(text)
+        """The ids of one text; none for null and empty text."""
+        return self.encode_all([text])[0].tolist()
+
+    def encode_all(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has.  Each different pre-token that isn't
+        a piece is looked up or merged once."""
+        cut = [pretokens(text) for text in texts]
+        data = b"".join(part for part, _ in cut)
+        shifts = np.cumsum([0, *[len(part) for part, _ in cut]])
+        starts = np.concatenate([np.zeros(0, np.int64), *[bounds[:-1] + shift for (_, bounds), shift in zip(cut, shifts)]])
+        tokens = np.array([len(bounds) - 1 for _, bounds in cut])
         if not data:
-            return []
-        keys = span_hashes(np.frombuffer(data, np.uint8), bounds[:-1], bounds[1:])
+            return np.zeros(0, np.int32), tokens
+        ends = np.append(starts[1:], len(data))
+        keys = np.concatenate([span_hashes(np.frombuffer(part, np.uint8), bounds[:-1], bounds[1:]) for part, bounds in cut if part])
         slots = self.table.find(keys)
-        known = np.where(self.checks[slots] == keys, self.ids[slots], -1).tolist()
-        cuts, ids = bounds.tolist(), []
-        for start, end, found in zip(cuts, cuts[1:], known):
-            if found >= 0:
-                ids.append(found)
-            else:
-                piece = data[start:end]
-                ids += self._young.get(piece) or self.remember(piece)
+        missed = self.checks[slots] != keys
+        _, first, kind = np.unique(keys[missed], return_index=True, return_inverse=True)
+        begins, stops = starts[missed][first].tolist(), ends[missed][first].tolist()
+        merged = [self._young.get(piece) or self.remember(piece) for piece in (data[i:j] for i, j in zip(begins, stops))]
+        ids, sizes = self._laid_out(slots, missed, kind, merged)
         if self.decode(ids) != data:
-            ids = [x for a, b in zip(cuts, cuts[1:]) for x in self.merge(data[a:b])]
-        return ids
+            merged = [self.merge(data[i:j]) for i, j in zip(starts.tolist(), ends.tolist())]
+            ids, sizes = np.fromiter(itertools.chain.from_iterable(merged), np.int32), np.array([len(x) for x in merged])
+        return ids, np.diff(np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(tokens))])
+
+    def _laid_out(self, slots: np.ndarray, missed: np.ndarray, kind: np.ndarray, merged: list[tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of every pre-token in order, and their number for each."""
+        pool = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(merged), np.int64)])
+        lengths = np.array([len(x) for x in merged], np.int64)
+        places, sizes = slots.copy(), np.ones(len(slots), np.int64)
+        places[missed] = (len(self.ids) + np.cumsum(lengths) - lengths)[kind]
+        sizes[missed] = lengths[kind]
+        return pool[_stretched(places, sizes)].astype(np.int32), sizes
+
+    def decode(self, ids: np.ndarray | list[int]) -> bytes:
+        ids = np.asarray(ids, np.int64)
+        return self._bytes[_stretched(self._starts[ids], self._sizes[ids])].tobytes()
+
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, ids))
+def _stretched(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for each start, as many as its size."""
+    ends = np.cumsum(sizes)
+    return np.arange(int(sizes.sum())) + np.repeat(starts - ends + sizes, sizes)
 
 
 def vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -182,11 +219,12 @@ def encoded(text: Column | str, words: Broadcast) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ends, ids = [0], []
-        for value in texts:
-            ids.append(np.array(words.value.encode(value.as_py()), np.int32))
-            ends.append(ends[-1] + len(ids[-1]))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        known, ids, sizes = words.value, [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for start in range(0, len(texts), _TOGETHER):
+            part = known.encode_all(texts.slice(start, _TOGETHER).to_pylist())
+            ids.append(part[0])
+            sizes.append(part[1])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(ids)))
 
     return encode(text)
 
@@ -196,7 +234,9 @@ def decoded(ids: Column | str, words: Broadcast) -> Column:
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([None if row is None else words.value.decode(row) for row in (value.as_py() for value in rows)], pa.binary())
+        ids, ends = rows.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
+        texts = [words.value.decode(part) for part in np.split(ids, ends[:-1])] if len(rows) else []
+        return pc.if_else(rows.is_valid(), pa.array(texts, pa.binary()), None)
 
     return decode(ids)
 
