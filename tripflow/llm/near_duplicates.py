@@ -3,14 +3,16 @@
 A document's set holds its distinct runs of ``shingle_words`` words; two documents are linked if
 their sets' Jaccard similarity reaches ``percent``.  The forest finds the pairs to compare: each
 tree sorts all documents by its own sequence of minimum hashes, so that the longer the common
-prefix of two documents, the closer they stand.  A document is compared with the ``reach`` next
-ones that share at least the first value.  In a sparse region that takes in everything with one
-common value; in a crowded one only those with long common prefixes are near enough, so the depth
-adapts to each region without any setting for it.
-
-Documents with equal sets count as one from the start, however many there are.  The best partner of
-each document is confirmed first; later comparisons are only made between documents that are not
-in one component yet, so a large group of copies costs a few comparisons a document.
+prefix of two documents, the closer they stand.  A document is compared with the next ones that
+share at least the first value.  In a sparse region that takes in everything with one common value;
+in a crowded one only those with long common prefixes are near enough, so the depth adapts to each
+region without any setting for it.
+
+Documents with equal sets count as one from the start, however many there are.  The forest is then
+read twice.  First each document is compared with three of its closest neighbours, the likeliest and
+two picked at random, which joins all but the fringe of a large group.  The second reading looks much
+farther, but only for pairs that the first links have not put in one component, so a large group of
+copies costs a few comparisons a document.
 """
 
 from __future__ import annotations
@@ -29,7 +31,10 @@ from tripflow.llm.wordhash import mix, run_hashes, word_hashes
 
 TREES = 12
 DEPTH = 4
-REACH = 24
+#: Minimum hashes by which two documents' similarity is estimated before their sets are fetched.
+SKETCH = 192
+CLOSE_REACH = 2
+FAR_REACH = 32
 _BLOCK = 1 << 14
 
 
@@ -52,57 +57,68 @@ def minimum_hashes(shingles: np.ndarray, count: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
-    """Per row: id, set size, two keys that are equal for equal sets, and the minimum hashes."""
+    """Per row: id, set size, two keys that are equal for equal sets, the trees' minimum hashes,
+    and the last byte of each one in the sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, others, mins = [], [], [], []
+            sizes, keys, others, mins, brief = [], [], [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), shingle_words)
                 sizes.append(len(shingles))
                 keys.append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
                 others.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
-                mins.append(minimum_hashes(shingles, TREES * DEPTH).tobytes() if len(shingles) else None)
+                least = minimum_hashes(shingles, SKETCH) if len(shingles) else None
+                mins.append(None if least is None else least[: TREES * DEPTH].tobytes())
+                brief.append(None if least is None else least.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(others, pa.int64()),
-                 pa.array(mins, pa.binary())], ["doc", "size", "key", "other", "mins"])
+                 pa.array(mins, pa.binary()), pa.array(brief, pa.binary())], ["doc", "size", "key", "other", "mins", "brief"])
 
     rows = docs.select(F.col(id_column).cast("bigint").alias("doc"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(sign, "doc bigint, size bigint, key bigint, other bigint, mins binary")
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows at most REACH apart in one tree that share its first value and enough others."""
-    last = None
-    for batch in batches:
-        tree = batch.column("tree").to_numpy()
-        doc = batch.column("doc").to_numpy()
-        mins = np.frombuffer(b"".join(batch.column("mins").to_pylist()), ">u4").reshape(len(doc), -1)
-        if last:
-            tree, doc, mins = (np.concatenate(x) for x in zip(last, (tree, doc, mins)))
-        kept = 0 if last is None else len(last[0])
-        first = mins[np.arange(len(doc)), tree * DEPTH]
-        for step in range(1, REACH + 1):
-            i = np.arange(max(0, kept - step), len(doc) - step)
-            i = i[(tree[i] == tree[i + step]) & (first[i] == first[i + step])]
-            alike = (mins[i] == mins[i + step]).sum(axis=1)
-            i, alike = i[2 * alike >= mins.shape[1]], alike[2 * alike >= mins.shape[1]]
-            if len(i):
-                yield pa.RecordBatch.from_arrays([pa.array(doc[i]), pa.array(doc[i + step]), pa.array(alike, pa.int32())], ["a", "b", "alike"])
-        last = tree[-REACH:], doc[-REACH:], mins[-REACH:]
-
-
-def candidates(signed: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` that stand close in some tree, and how many minimum hashes they share.
+    return rows.mapInArrow(sign, "doc bigint, size bigint, key bigint, other bigint, mins binary, brief binary")
+
+
+def _neighbours(reach: int, enough: int):
+    """Pairs of rows at most ``reach`` apart in one tree that share its first value and ``enough`` of the
+    sketch."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            fields = [batch.column(name).to_numpy() for name in ("tree", "doc", "root")]
+            for name, kind, count in (("prefix", ">u4", DEPTH), ("brief", np.uint8, SKETCH)):
+                fields.append(np.frombuffer(b"".join(batch.column(name).to_pylist()), kind).reshape(-1, count))
+            kept = len(last[0]) if last else 0
+            if last:
+                fields = [np.concatenate(x) for x in zip(last, fields)]
+            tree, doc, root, prefix, brief = fields
+            for step in range(1, reach + 1):
+                i = np.arange(max(0, kept - step), len(doc) - step)
+                i = i[(prefix[i, 0] == prefix[i + step, 0]) & (tree[i] == tree[i + step]) & (root[i] != root[i + step])]
+                alike = (brief[i] == brief[i + step]).sum(axis=1)
+                i, alike = i[alike >= enough], alike[alike >= enough]
+                if len(i):
+                    yield pa.RecordBatch.from_arrays([pa.array(doc[i]), pa.array(doc[i + step]), pa.array(alike, pa.int32())], ["a", "b", "alike"])
+            last = [x[-reach:] for x in fields]
+
+    return pairs
+
+
+def candidates(signed: DataFrame, reach: int, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` with different ``root`` at most ``reach`` apart in some tree, and how much of
+    the sketch they share.
 
     ``signed`` has one row per distinct set.  Range partitions cut each sorted order in a few places;
-    pairs across a cut meet in the other trees.  Pairs with under half of the hashes in common are
-    left out: at a similarity of 0.8 that happens to about one pair in a million.
+    pairs across a cut meet in the other trees.  Pairs whose estimated similarity lies four standard
+    errors below ``percent`` are left out; of true pairs that is less than one in ten thousand.
     """
-    trees = signed.select("doc", "mins", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    trees = trees.withColumn("prefix", F.expr(f"substring(mins, tree * {4 * DEPTH} + 1, {4 * DEPTH})"))
+    share = percent / 100
+    enough = int(SKETCH * (share - 4 * (share * (1 - share) / SKETCH) ** 0.5))
+    trees = signed.select("doc", "root", "mins", "brief", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    trees = trees.select("tree", "doc", "root", "brief", F.expr(f"substring(mins, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("prefix"))
     ordered = trees.repartitionByRange("tree", "prefix", "doc").sortWithinPartitions("tree", "prefix", "doc")
-    pairs = ordered.select("tree", "doc", "mins").mapInArrow(_neighbours, "a bigint, b bigint, alike int")
+    pairs = ordered.mapInArrow(_neighbours(reach, enough), "a bigint, b bigint, alike int")
     return (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .agg(F.max("alike").alias("alike")).where("a <> b"))
 
@@ -150,20 +166,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     signed = written(signatures(docs, id_column, text_column, shingle_words), "signatures")
     classes = written(signed.where("size > 0 and doc is not null").groupBy("key", "other", "size")
-                      .agg(F.min(F.struct("doc", "mins")).alias("first"))
-                      .select("key", "other", "size", F.col("first.doc").alias("node"), F.col("first.mins").alias("mins")), "classes")
-    pairs = written(candidates(classes.select(F.col("node").alias("doc"), "mins")), "pairs")
-    best = pairs.groupBy("a").agg(F.max(F.struct("alike", F.col("b").alias("b"))).alias("best")).select("a", "best.b")
-    best = best.union(pairs.groupBy("b").agg(F.max(F.struct("alike", F.col("a").alias("a"))).alias("best")).select("best.a", "b")).distinct()
-    links = written(confirmed(docs, best, id_column, text_column, shingle_words, percent), "links")
-    roots = components(links)
-    open_pairs = pairs.join(best, ["a", "b"], "left_anti")
-    for end in ("a", "b"):
-        open_pairs = open_pairs.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
-    open_pairs = written(open_pairs.where("coalesce(root_a, a) <> coalesce(root_b, b)").select("a", "b"), "pairs")
-    more = confirmed(docs, open_pairs, id_column, text_column, shingle_words, percent)
+                      .agg(F.min(F.struct("doc", "mins", "brief")).alias("first")).select("key", "other", "size", "first.*"), "classes")
+    pairs = written(candidates(classes.withColumn("root", F.col("doc")), CLOSE_REACH, percent), "pairs")
+    order = F.xxhash64(F.least("a", "b"), F.greatest("a", "b"))
+    best = (pairs.select("a", "b", "alike").union(pairs.select("b", "a", "alike")).groupBy("a")
+            .agg(F.array(F.max_by("b", F.struct("alike", "b")), F.min_by("b", order), F.max_by("b", order)).alias("partners"))
+            .select("a", F.explode("partners").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    roots = components(confirmed(docs, written(best, "pairs"), id_column, text_column, shingle_words, percent))
+    rooted = classes.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
+    others = written(candidates(written(rooted, "classes"), FAR_REACH, percent), "pairs")
+    more = confirmed(docs, others, id_column, text_column, shingle_words, percent)
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more.select("a", "b")))
-    return (signed.join(classes.select("key", "other", "size", "node"), ["key", "other", "size"], "left").join(roots, "node", "left")
+    classes = classes.select("key", "other", "size", F.col("doc").alias("node"))
+    return (signed.join(classes, ["key", "other", "size"], "left").join(roots, "node", "left")
             .select(F.col("doc").alias(id_column), F.col("size").alias("n_shingles"),
                     F.coalesce("root", "node", "doc").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))))
