@@ -6,7 +6,7 @@ from corpora import SCHEMA, changed, prose
 from tripflow.llm.components import components
 from tripflow.llm.line_duplicates import line_groups, without_repeated_lines
 from tripflow.llm.near_duplicates import near_duplicates
-from tripflow.llm.passages import compact_windows, repeated_passages
+from tripflow.llm.passages import compact_windows, repeated_passages, shared_passages
 
 
 def smallest_reachable(nodes, links):
@@ -76,6 +76,18 @@ def test_compact_windows_cover_each_stretch_once():
     assert compact_windows(np.zeros(100_000), 46)
 
 
+def test_passages_are_cut_where_the_other_text_breaks_off():
+    import numpy as np
+
+    whole, other = np.arange(196), np.arange(1000, 1064)
+    apart = np.concatenate([whole[:96], other, whole[100:]])
+    assert shared_passages(whole, apart, 46, 80) == [(0, 96, 0, 96, 1.0), (100, 96, 160, 96, 1.0)]
+    assert shared_passages(apart, whole, 46, 80) == [(0, 96, 0, 96, 1.0), (160, 96, 100, 96, 1.0)]
+    near = np.concatenate([whole[:50], other[:30], whole[50:100]])
+    assert [row[:4] for row in shared_passages(whole[:100], near, 46, 80)] == [(0, 50, 0, 50), (50, 50, 80, 50)]
+    assert shared_passages(whole[:60], np.concatenate([whole[:60], other, whole[:60]]), 46, 80) in ([(0, 60, 0, 60, 1.0)], [(0, 60, 124, 60, 1.0)])
+
+
 def test_passages_link_all_documents_that_share_one(documents, no_documents):
     found = repeated_passages(documents).collect()
     links = [(row.doc_id, row.other_doc_id) for row in found]
