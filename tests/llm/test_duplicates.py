@@ -64,6 +64,27 @@ def test_lines_keep_one_of_each_group(spark, no_documents):
     assert line_groups(no_documents).count() == 0
 
 
+def assert_line_groups_equal_all_pairs(spark, texts):
+    found = {row.doc_id: row.line_group for row in line_groups(spark.createDataFrame([(i, text, "x", 1) for i, text in enumerate(texts)], SCHEMA)).collect()}
+    sets = [{text[j : j + 5] for j in range(len(text) - 4)} for text in texts]
+    links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    root = smallest_reachable(range(len(texts)), links)
+    first = {}
+    for i in range(len(texts)):
+        first.setdefault(found[i], i)
+    assert {i: first[found[i]] for i in found} == root and len(links) >= len(texts) // 4
+
+
+def test_near_lines_meet_in_a_crowd_of_one_template(spark):
+    template = prose(3, 60).split()
+    template = [word for word in template if len(word) > 5][:10]
+    texts = []
+    for i in range(200):
+        filled = [f"{i * 7919 % 100_003:05d}{i * 104_729 % 1_000_003:07d}", f"{i * 15_485_863 % 10**9:09d}{i:04d}"]
+        texts += [" ".join([*template[:4], filled[0], *template[4:8], filled[1], *template[8:], end]) for end in ("one", "two")]
+    assert_line_groups_equal_all_pairs(spark, texts)
+
+
 def test_compact_windows_cover_each_stretch_once():
     import numpy as np
 

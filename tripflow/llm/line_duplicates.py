@@ -5,10 +5,11 @@ word, or from every character in scripts that write without blanks.  Their hashe
 a circle.  From each of BANDS fixed points the next BAND_SIZE hashes make a band, which is what the
 smallest values under a hash function of its own would be; lines that share a band are candidates.
 
-Each candidate is compared with two lines of its band, picked by a different order in every band, so
-that a crowded band costs no more for each line than a sparse one.  A link needs a Jaccard
-similarity of all five-character shingles of at least ``percent``; connected lines form a group, of
-which the first line in document order is kept.
+Each candidate is first compared with two lines of its band, picked by a different order in every
+band, which joins most groups at a low cost.  Then all lines of a band that are not in one group yet
+are compared with each other, so that a crowded band, such as that of a template with filled-in
+words, hides no pair.  A link needs a Jaccard similarity of all five-character shingles of at least
+``percent``; connected lines form a group, of which the first line in document order is kept.
 """
 
 from __future__ import annotations
@@ -46,20 +47,35 @@ def _bands(line: Column, rows: DataFrame) -> DataFrame:
     return rows.withColumn("bands", F.array(*[F.xxhash64(F.lit(i), pair) for i, pair in enumerate(after)])).drop("shingles", "marked")
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of line keys: each line with the first and last of every band it shares.
+def _members(lines: DataFrame) -> DataFrame:
+    """The distinct lines of every band that unlike lines share, with the ``first`` and ``last`` of it.
 
     The order within a band is that of the keys after an exclusive or with the band.
     """
     members = lines.select(F.explode("bands").alias("band"), "line_key")
     mixed = F.col("line_key").bitwiseXOR(F.col("band"))
     shared = written(members.groupBy("band").agg(F.min(mixed).alias("first"), F.max(mixed).alias("last")).where("first <> last"), "bands")
-    picked = shared.select("band", F.explode(F.array("first", "last")).alias("picked"))
-    pairs = (possible_rows(members, F.col("band"), block_filter(F.col("band"), shared)).join(picked, "band")
-             .select("line_key", F.col("picked").bitwiseXOR(F.col("band")).alias("other")))
+    return possible_rows(members, F.col("band"), block_filter(F.col("band"), shared)).distinct().join(shared, "band")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of line keys: each line with the first and last of every band it shares."""
+    picked = F.explode(F.array("first", "last")).alias("picked")
+    pairs = members.select("band", "line_key", picked).select("line_key", F.col("picked").bitwiseXOR(F.col("band")).alias("other"))
     return pairs.where("line_key <> other").select(F.least("line_key", "other").alias("a"), F.greatest("line_key", "other").alias("b")).distinct()
 
 
+def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs ``a`` < ``b`` of line keys that share a band and have different roots."""
+    rooted = members.select("band", "line_key").join(roots, "line_key", "left").withColumn("root", F.coalesce("root", "line_key"))
+    rooted = written(rooted, "members")
+    open_bands = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
+    rest = written(rooted.join(open_bands, "band"), "members")
+    left, right = rest.toDF("band", "left", "left_root"), rest.toDF("band", "right", "right_root")
+    pairs = left.join(right, "band").where("left_root < right_root")
+    return pairs.select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b")).distinct()
+
+
 def _every(line: str) -> Column:
     """32-bit hashes of all distinct five-character shingles of a line, or of a shorter line itself."""
     hashes = F.transform(F.regexp_extract_all(line, F.lit(_EVERY), 1), lambda shingle: F.hash(shingle))
@@ -86,8 +102,10 @@ def line_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     lines = _lines(docs, id_column, text_column)
     signed = written(_bands(F.col("line"), lines).drop("line"), "lines")
-    pairs = written(_candidates(signed), "pairs")
-    roots = components(_links(pairs, lines, percent)).select(F.col("node").alias("line_key"), "root")
+    members = written(_members(signed), "members")
+    near = components(_links(written(_candidates(members), "pairs"), lines, percent))
+    more = _links(written(_apart(members, near.withColumnRenamed("node", "line_key")), "pairs"), lines, percent)
+    roots = components(near.toDF("a", "b").union(more)).select(F.col("node").alias("line_key"), "root")
     grouped = signed.select("doc", "line_no", "line_key").join(roots, "line_key", "left").select("doc", "line_no", F.coalesce("root", "line_key").alias("line_group"))
     grouped = written(grouped, "lines")
     place = F.struct(F.col("doc").isNull().alias("last"), "doc", "line_no")
