@@ -76,8 +76,8 @@ def assert_line_groups_equal_all_pairs(spark, texts):
 
 
 def test_near_lines_meet_in_a_crowd_of_one_template(spark):
-    template = prose(3, 60).split()
-    template = [word for word in template if len(word) > 5][:10]
+    # The template and the numbers filled in are made up for this test.
+    template = [word for word in prose(3, 60).split() if len(word) > 5][:10]
     texts = []
     for i in range(200):
         filled = [f"{i * 7919 % 100_003:05d}{i * 104_729 % 1_000_003:07d}", f"{i * 15_485_863 % 10**9:09d}{i:04d}"]
@@ -85,6 +85,15 @@ def test_near_lines_meet_in_a_crowd_of_one_template(spark):
     assert_line_groups_equal_all_pairs(spark, texts)
 
 
+def test_short_lines_with_one_changed_letter_are_near(spark):
+    # Made-up lines, each with a copy that has one letter replaced on purpose.
+    texts = []
+    for i in range(150):
+        line = " ".join([word for word in prose(i + 1000, 60).split() if len(word) > 7][:5])
+        texts += [line, line[: 9 + i % 25] + "Z" + line[10 + i % 25 :]]
+    assert_line_groups_equal_all_pairs(spark, texts)
+
+
 def test_compact_windows_cover_each_stretch_once():
     import numpy as np
 

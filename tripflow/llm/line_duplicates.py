@@ -1,8 +1,10 @@
 """Lines that repeat across documents, exactly or nearly, found with DataFrame functions alone.
 
 A line's signature comes from its character shingles: the nine characters from the start of each
-word, or from every character in scripts that write without blanks.  Their hashes are sorted around
-a circle.  From each of BANDS fixed points the next BAND_SIZE hashes make a band, which is what the
+word, or from every character in scripts that write without blanks.  A short line has too few words
+for that: one changed letter would touch most of its bands, so its shingles are the five characters
+from every place.  Lines of middling length have bands of both kinds and meet shorter and longer
+ones.  The hashes are sorted around a circle.  From each of BANDS fixed points the next BAND_SIZE hashes make a band, which is what the
 smallest values under a hash function of its own would be; lines that share a band are candidates.
 
 Each candidate is first compared with two lines of its band, picked by a different order in every
@@ -24,6 +26,9 @@ from tripflow.llm.tables import documents, written
 BANDS = 12
 #: Hashes in a band: the more, the fewer unlike lines share one.
 BAND_SIZE = 3
+#: Lines below SHORT characters have bands of all shingles, those from LONG on bands of words' starts.
+#: Alike lines differ in length by a quarter at most, so they have a kind in common.
+LONG, SHORT = 96, 121
 #: Captures nine characters, then moves on by a word, or by one letter of a script without blanks.
 _STARTS = r"(?=(\S.{0,8}))(?:\p{Lo}|[^\s\p{Lo}]+)\s*"
 _EVERY = r"(?s)(?=(.{5}))"
@@ -36,15 +41,25 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return lines.where("line <> ''").withColumn("line_key", F.xxhash64("line"))
 
 
-def _bands(line: Column, rows: DataFrame) -> DataFrame:
-    """``rows`` with ``bands``: for each fixed point on the circle of hashes, a key of the next few."""
+def _bands(shingles: Column, kind: int, rows: DataFrame) -> DataFrame:
+    """``rows`` with one more column, ``bands_<kind>``: for each fixed point on the circle of hashes, a key
+    of the next few; none without shingles."""
     points = [-(1 << 63) + (2 * i + 1) * (1 << 63) // BANDS for i in range(BANDS)]
     marks = F.array(*[F.lit(point).cast("bigint") for point in points])
-    rows = rows.withColumn("shingles", F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(_STARTS), 1), lambda x: F.xxhash64(x))))
+    rows = rows.withColumn("shingles", F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x))))
     rows = rows.withColumn("marked", F.sort_array(F.concat("shingles", marks))).withColumn("shingles", F.sort_array("shingles"))
     rows = rows.withColumn("shingles", F.concat("shingles", F.slice("shingles", 1, BAND_SIZE)))
     after = [F.slice("shingles", F.array_position("marked", F.lit(point).cast("bigint")).cast("int") - i, BAND_SIZE) for i, point in enumerate(points)]
-    return rows.withColumn("bands", F.array(*[F.xxhash64(F.lit(i), pair) for i, pair in enumerate(after)])).drop("shingles", "marked")
+    keys = F.array(*[F.xxhash64(F.lit(kind * BANDS + i), some) for i, some in enumerate(after)])
+    return rows.withColumn(f"bands_{kind}", F.when(F.size("shingles") > 0, keys).otherwise(F.array().cast("array<bigint>"))).drop("shingles", "marked")
+
+
+def _signed(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``bands`` of the kinds that suit their lengths, without their text."""
+    none = F.array().cast("array<string>")
+    starts = F.when(F.length("line") >= LONG, F.regexp_extract_all("line", F.lit(_STARTS), 1)).otherwise(none)
+    every = F.when(F.length("line") < SHORT, F.regexp_extract_all("line", F.lit(_EVERY), 1)).otherwise(none)
+    return _bands(every, 1, _bands(starts, 0, lines)).withColumn("bands", F.concat("bands_0", "bands_1")).drop("line", "bands_0", "bands_1")
 
 
 def _members(lines: DataFrame) -> DataFrame:
@@ -101,7 +116,7 @@ def line_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     without an id come last and repeated ones count as one.
     """
     lines = _lines(docs, id_column, text_column)
-    signed = written(_bands(F.col("line"), lines).drop("line"), "lines")
+    signed = written(_signed(lines), "lines")
     members = written(_members(signed), "members")
     near = components(_links(written(_candidates(members), "pairs"), lines, percent))
     more = _links(written(_apart(members, near.withColumnRenamed("node", "line_key")), "pairs"), lines, percent)
