@@ -99,6 +99,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
 
     plain = [rule.kind for rule in (ASSIGNED, ACCESS, HEXADECIMAL)]
-    counts = [F.size(F.filter("secrets", lambda span, kind=kind: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in plain]
+    counts = [F.expr(f"cast(size(filter(secrets, span -> span.kind = '{kind}')) as bigint)").alias(f"n_{kind}") for kind in plain]
     return secrets(documents(spark, folder)).select(
         "doc_id", *counts, F.sha2(listed(F.filter("secrets", lambda span: span["kind"].isin(plain))), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
