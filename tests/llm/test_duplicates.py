@@ -64,6 +64,13 @@ def test_lines_keep_one_of_each_group(spark, no_documents):
     assert line_groups(no_documents).count() == 0
 
 
+def test_lines_of_different_texts_under_one_id_are_apart(spark):
+    common, alone = prose(1, 12), prose(2, 12)
+    rows = [(1, common, "a", "b"), (2, f"{common}\n{alone}", "a", "b"), (2, f"{prose(3, 12)}\n{common}", "a", "b"), (2, f"{prose(3, 12)}\n{common}", "a", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone_doc string, gone_lines string")
+    assert sorted(row.text for row in without_repeated_lines(docs).collect()) == sorted([common, alone, prose(3, 12), prose(3, 12)])
+
+
 def assert_line_groups_equal_all_pairs(spark, texts):
     found = {row.doc_id: row.line_group for row in line_groups(spark.createDataFrame([(i, text, "x", 1) for i, text in enumerate(texts)], SCHEMA)).collect()}
     sets = [{text[j : j + 5] for j in range(len(text) - 4)} for text in texts]

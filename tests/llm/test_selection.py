@@ -1,5 +1,7 @@
 """Languages, quality, URLs, benchmark passages, fingerprints and the pipeline on small made-up rows."""
 
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -75,7 +77,7 @@ def test_fingerprint_likeness():
     for a, b in zip(prints, others):
         pairs = [(a.split(":")[i], b.split(":")[i]) for i in (1, 2)]
         if a.split(":")[0] == b.split(":")[0] and a != b:
-            assert fingerprints.likeness([a], [b])[0] == max(1 - edit_distance(x, y) / (len(x) + len(y)) for x, y in pairs)
+            assert math.isclose(fingerprints.likeness([a], [b])[0], max(1 - edit_distance(x, y) / (len(x) + len(y)) for x, y in pairs))
     assert fingerprints.fingerprint(None) == fingerprints.fingerprint("") == "3::"
 
 

@@ -1,17 +1,17 @@
 """Lines that repeat across documents, exactly or nearly, found with DataFrame functions alone.
 
-A line's signature comes from its character shingles: the nine characters from the start of each
-word, or from every character in scripts that write without blanks.  A short line has too few words
-for that: one changed letter would touch most of its bands, so its shingles are the five characters
-from every place.  Lines of middling length have bands of both kinds and meet shorter and longer
-ones.  The hashes are sorted around a circle.  From each of BANDS fixed points the next BAND_SIZE hashes make a band, which is what the
-smallest values under a hash function of its own would be; lines that share a band are candidates.
-
-Each candidate is first compared with two lines of its band, picked by a different order in every
-band, which joins most groups at a low cost.  Then all lines of a band that are not in one group yet
-are compared with each other, so that a crowded band, such as that of a template with filled-in
-words, hides no pair.  A link needs a Jaccard similarity of all five-character shingles of at least
-``percent``; connected lines form a group, of which the first line in document order is kept.
+A line's signature comes from its character shingles: those from the start of each word to the end of the
+next, or, as a short line has too few words for that, the five characters from every place.  Lines of
+middling length have both kinds and meet shorter and longer ones.  The shingles' hashes are sorted around a
+circle.  From each of some fixed points the next few hashes make a band, which is what the smallest
+values under a hash function of its own would be; lines that share a band are candidates.
+
+Each line is first compared with two lines of each of its bands, picked by a different order in every
+band, which joins most groups at a low cost.  What is left are bands that hold lines of several groups.
+A small one is compared pair by pair.  The lines of a crowded one, such as that of a template with
+filled-in words, get more and longer bands, which only more alike lines share, and so on until no crowd
+is left or a turn adds no link.  A link needs a Jaccard similarity of all five-character shingles of at least ``percent``;
+connected lines form a group, of which the first line in document order is kept.
 """
 
 from __future__ import annotations
@@ -23,74 +23,94 @@ from tripflow.llm.block_filter import block_filter, possible_rows
 from tripflow.llm.components import components
 from tripflow.llm.tables import documents, written
 
-BANDS = 12
-#: Hashes in a band: the more, the fewer unlike lines share one.
-BAND_SIZE = 3
-#: Lines below SHORT characters have bands of all shingles, those from LONG on bands of words' starts.
-#: Alike lines differ in length by a quarter at most, so they have a kind in common.
-LONG, SHORT = 96, 121
-#: Captures nine characters, then moves on by a word, or by one letter of a script without blanks.
-_STARTS = r"(?=(\S.{0,8}))(?:\p{Lo}|[^\s\p{Lo}]+)\s*"
+#: Bands of a line at first, and hashes in each.  For lines in crowds, both grow turn by turn.
+BANDS, BAND_SIZE = 8, 2
+#: More lines of several groups in one band are a crowd.
+CROWD = 32
+#: Lines below MANY words have bands of all shingles, those from FEW on bands of words.
+FEW, MANY = 16, 24
 _EVERY = r"(?s)(?=(.{5}))"
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Every line that isn't blank, with its number and a 64-bit key of its trimmed text."""
-    lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(F.col(text_column), "\n")).alias("line_no", "line"))
-    lines = lines.select("doc", "line_no", F.btrim("line", F.lit(" \t\r\f\v")).alias("line"))
+    lines = docs.select(F.col(id_column).alias("doc"), F.xxhash64(text_column).alias("text_key"), F.posexplode(F.split(F.col(text_column), "\n")).alias("line_no", "line"))
+    lines = lines.select("doc", "text_key", "line_no", F.btrim("line", F.lit(" \t\r\f\v")).alias("line"))
     return lines.where("line <> ''").withColumn("line_key", F.xxhash64("line"))
 
 
-def _bands(shingles: Column, kind: int, rows: DataFrame) -> DataFrame:
+def _bands(rows: DataFrame, shingles: Column, kind: int, turn: int) -> DataFrame:
     """``rows`` with one more column, ``bands_<kind>``: for each fixed point on the circle of hashes, a key
     of the next few; none without shingles."""
-    points = [-(1 << 63) + (2 * i + 1) * (1 << 63) // BANDS for i in range(BANDS)]
-    marks = F.array(*[F.lit(point).cast("bigint") for point in points])
-    rows = rows.withColumn("shingles", F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x))))
+    count, size = BANDS << turn, BAND_SIZE * (turn + 1) + kind
+    points = [-(1 << 63) + (2 * i + 1) * (1 << 63) // count for i in range(count)]
+    marks = F.array(*map(F.lit, points)).cast("array<bigint>")
+    rows = rows.withColumn("shingles", F.array_distinct(shingles))
     rows = rows.withColumn("marked", F.sort_array(F.concat("shingles", marks))).withColumn("shingles", F.sort_array("shingles"))
-    rows = rows.withColumn("shingles", F.concat("shingles", F.slice("shingles", 1, BAND_SIZE)))
-    after = [F.slice("shingles", F.array_position("marked", F.lit(point).cast("bigint")).cast("int") - i, BAND_SIZE) for i, point in enumerate(points)]
-    keys = F.array(*[F.xxhash64(F.lit(kind * BANDS + i), some) for i, some in enumerate(after)])
-    return rows.withColumn(f"bands_{kind}", F.when(F.size("shingles") > 0, keys).otherwise(F.array().cast("array<bigint>"))).drop("shingles", "marked")
+    rows = rows.withColumn("shingles", F.concat("shingles", F.slice("shingles", 1, size)))
 
+    def key(point: Column, i: Column) -> Column:
+        return F.xxhash64(F.lit(turn), F.lit(kind), i, F.slice("shingles", F.array_position("marked", point).cast("int") - i, size))
 
-def _signed(lines: DataFrame) -> DataFrame:
+    # Written out, the few bands of all lines are compiled; the many bands of a few lines would make a huge plan.
+    keys = F.transform(marks, key) if turn else F.array(*[key(F.lit(point).cast("bigint"), F.lit(i)) for i, point in enumerate(points)])
+    # Both arrays are named outside the function too, or Spark would sort them anew for every point.
+    return rows.withColumn(f"bands_{kind}", F.when((F.size("shingles") > 0) & (F.size("marked") > count), keys).otherwise(F.array().cast("array<bigint>"))).drop("shingles", "marked")
+
+
+def _signed(lines: DataFrame, turn: int = 0) -> DataFrame:
     """``lines`` with ``bands`` of the kinds that suit their lengths, without their text."""
-    none = F.array().cast("array<string>")
-    starts = F.when(F.length("line") >= LONG, F.regexp_extract_all("line", F.lit(_STARTS), 1)).otherwise(none)
-    every = F.when(F.length("line") < SHORT, F.regexp_extract_all("line", F.lit(_EVERY), 1)).otherwise(none)
-    return _bands(every, 1, _bands(starts, 0, lines)).withColumn("bands", F.concat("bands_0", "bands_1")).drop("line", "bands_0", "bands_1")
+    none = F.array().cast("array<bigint>")
+    words = lines.withColumn("words", F.split("line", " "))
+    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))), lambda word, after: F.xxhash64(word, after))
+    every = F.transform(F.regexp_extract_all("line", F.lit(_EVERY), 1), lambda shingle: F.xxhash64(shingle))
+    signed = _bands(words, F.when(F.size("words") >= FEW, pairs).otherwise(none), 0, turn)
+    signed = _bands(signed, F.when(F.size("words") < MANY, every).otherwise(none), 1, turn)
+    return signed.withColumn("bands", F.concat("bands_0", "bands_1")).drop("line", "words", "bands_0", "bands_1")
 
 
-def _members(lines: DataFrame) -> DataFrame:
+def _members(signed: DataFrame) -> DataFrame:
     """The distinct lines of every band that unlike lines share, with the ``first`` and ``last`` of it.
 
     The order within a band is that of the keys after an exclusive or with the band.
     """
-    members = lines.select(F.explode("bands").alias("band"), "line_key")
+    members = signed.select(F.explode("bands").alias("band"), "line_key")
     mixed = F.col("line_key").bitwiseXOR(F.col("band"))
     shared = written(members.groupBy("band").agg(F.min(mixed).alias("first"), F.max(mixed).alias("last")).where("first <> last"), "bands")
-    return possible_rows(members, F.col("band"), block_filter(F.col("band"), shared)).distinct().join(shared, "band")
+    return written(possible_rows(members, F.col("band"), block_filter(F.col("band"), shared)).distinct().join(shared, "band"), "members")
 
 
-def _candidates(members: DataFrame) -> DataFrame:
+def _picked(members: DataFrame) -> DataFrame:
     """Pairs ``a`` < ``b`` of line keys: each line with the first and last of every band it shares."""
     picked = F.explode(F.array("first", "last")).alias("picked")
     pairs = members.select("band", "line_key", picked).select("line_key", F.col("picked").bitwiseXOR(F.col("band")).alias("other"))
     return pairs.where("line_key <> other").select(F.least("line_key", "other").alias("a"), F.greatest("line_key", "other").alias("b")).distinct()
 
 
-def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs ``a`` < ``b`` of line keys that share a band and have different roots."""
+def _divided(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lines of bands that hold several groups, with their ``root`` and how many ``lines`` the band has.
+
+    Bands of up to three lines are left out, as all of their pairs have been compared.
+    """
     rooted = members.select("band", "line_key").join(roots, "line_key", "left").withColumn("root", F.coalesce("root", "line_key"))
     rooted = written(rooted, "members")
-    open_bands = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
-    rest = written(rooted.join(open_bands, "band"), "members")
-    left, right = rest.toDF("band", "left", "left_root"), rest.toDF("band", "right", "right_root")
+    divided = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("lines")).where("low <> high and lines > 3")
+    return written(rooted.join(divided.select("band", "lines"), "band"), "members")
+
+
+def _apart(rows: DataFrame) -> DataFrame:
+    """All pairs ``a`` < ``b`` of lines that share a band and have different roots."""
+    left, right = rows.select("band", "line_key", "root").toDF("band", "left", "left_root"), rows.select("band", "line_key", "root").toDF("band", "right", "right_root")
     pairs = left.join(right, "band").where("left_root < right_root")
     return pairs.select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b")).distinct()
 
 
+def _texts(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each line of ``keys`` once, with its text."""
+    some = possible_rows(lines.select("line_key", "line"), F.col("line_key"), block_filter(F.col("line_key"), keys))
+    return some.join(keys, "line_key", "left_semi").dropDuplicates(["line_key"])
+
+
 def _every(line: str) -> Column:
     """32-bit hashes of all distinct five-character shingles of a line, or of a shorter line itself."""
     hashes = F.transform(F.regexp_extract_all(line, F.lit(_EVERY), 1), lambda shingle: F.hash(shingle))
@@ -98,14 +118,61 @@ def _every(line: str) -> Column:
 
 
 def _links(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose lines share enough of all their five-character shingles."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    texts = possible_rows(lines.select("line_key", "line"), F.col("line_key"), block_filter(F.col("line_key"), ends)).dropDuplicates(["line_key"])
-    sets = written(texts.select("line_key", _every("line").alias("shingles")), "lines").withColumn("size", F.size("shingles"))
-    both = pairs.join(sets.toDF("a", "left", "left_size"), "a").join(sets.toDF("b", "right", "right_size"), "b")
-    least, most = F.least("left_size", "right_size"), F.greatest("left_size", "right_size")
-    both = both.where(F.lit(100) * least >= F.lit(percent) * most).withColumn("shared", F.size(F.array_intersect("left", "right")))
-    return both.where(F.lit(100) * F.col("shared") >= F.lit(percent) * (least + most - F.col("shared"))).select("a", "b")
+    """The pairs whose lines share enough of all their five-character shingles.
+
+    Lines travel as texts, a quarter of the size of their shingles' hashes.  If words are short, lines with less than
+    half of their words in common can't be alike; that is looked at first.
+    """
+    texts = written(_texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()), "lines")
+    both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+    words = both.withColumn("left_words", F.array_distinct(F.split("left", " "))).withColumn("right_words", F.array_distinct(F.split("right", " ")))
+    most = F.greatest(F.size("left_words"), F.size("right_words"))
+    long = F.greatest(F.length("left"), F.length("right")) > 20 * most
+    both = words.where((most < MANY) | long | (2 * F.size(F.array_intersect("left_words", "right_words")) >= most))
+    sets = both.select("a", "b", _every("left").alias("left"), _every("right").alias("right"))
+    sets = sets.select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
+    return written(sets.where(F.lit(100) * F.col("shared") >= F.lit(percent) * (F.col("sizes") - F.col("shared"))).select("a", "b"), "links")
+
+
+def _unlinked(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``pairs`` whose lines are not in one group yet."""
+    ends = pairs.join(roots.toDF("a", "a_root"), "a", "left").join(roots.toDF("b", "b_root"), "b", "left")
+    return ends.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
+
+
+def _groups(lines: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Columns ``line_key`` and ``root`` of all lines that have a link to another one."""
+    members, turn = _members(signed), 0
+    compared = written(_picked(members), "pairs")
+    roots = components(_links(compared, lines, percent)).toDF("line_key", "root")
+    while True:
+        divided = _divided(members, roots)
+        pairs = _apart(divided.where(F.col("lines") <= CROWD))
+        crowd = written(_texts(lines, divided.where(F.col("lines") > CROWD).select("line_key").distinct()), "lines")
+        crowded, turn = not crowd.isEmpty(), turn + 1
+        if crowded:
+            members = _members(written(_signed(crowd, turn), "lines"))
+            pairs = pairs.union(_unlinked(_picked(members), roots)).distinct()
+        pairs = written(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        more = _links(pairs, lines, percent)
+        if more.isEmpty():
+            return roots
+        roots = components(roots.toDF("a", "b").union(more)).toDF("line_key", "root")
+        if not crowded:
+            return roots
+        compared = compared.union(pairs)
+
+
+def _grouped(docs: DataFrame, id_column: str, text_column: str, percent: int) -> DataFrame:
+    """Every line that isn't blank, by ``doc``, ``text_key`` and ``line_no``, with its ``line_group`` and ``kept``."""
+    lines = _lines(docs, id_column, text_column)
+    signed = written(_signed(lines), "lines")
+    roots = _groups(lines, signed, percent)
+    grouped = signed.drop("bands").join(roots, "line_key", "left").withColumn("line_group", F.coalesce("root", "line_key")).drop("line_key", "root")
+    grouped = written(grouped, "lines")
+    place = F.struct(F.col("doc").isNull().alias("last"), "doc", "text_key", "line_no")
+    firsts = grouped.groupBy("line_group").agg(F.min(place).alias("first"), F.count("*").alias("lines")).where("lines > 1")
+    return grouped.join(firsts, "line_group", "left").withColumn("kept", F.col("first").isNull() | F.col("first").eqNullSafe(place)).drop("first", "lines")
 
 
 def line_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
@@ -113,32 +180,24 @@ def line_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     Lines are equal if they differ only in white space around them.  The kept line of a group is that
     of the smallest id, then the smallest number.  Null and blank texts have no rows; documents
-    without an id come last and repeated ones count as one.
+    without an id come last.  Rows that repeat both id and text count as one document, those that repeat only the id as several.
     """
-    lines = _lines(docs, id_column, text_column)
-    signed = written(_signed(lines), "lines")
-    members = written(_members(signed), "members")
-    near = components(_links(written(_candidates(members), "pairs"), lines, percent))
-    more = _links(written(_apart(members, near.withColumnRenamed("node", "line_key")), "pairs"), lines, percent)
-    roots = components(near.toDF("a", "b").union(more)).select(F.col("node").alias("line_key"), "root")
-    grouped = signed.select("doc", "line_no", "line_key").join(roots, "line_key", "left").select("doc", "line_no", F.coalesce("root", "line_key").alias("line_group"))
-    grouped = written(grouped, "lines")
-    place = F.struct(F.col("doc").isNull().alias("last"), "doc", "line_no")
-    firsts = grouped.groupBy("line_group").agg(F.min(place).alias("first"), F.count("*").alias("lines")).where("lines > 1")
-    return (grouped.join(firsts, "line_group", "left")
-            .select(F.col("doc").alias(id_column), "line_no", "line_group", (F.col("first").isNull() | F.col("first").eqNullSafe(place)).alias("kept")))
+    return _grouped(docs, id_column, text_column, percent).select(F.col("doc").alias(id_column), "line_no", "line_group", "kept")
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
     """``docs`` with only the kept line of each group in their texts; blank lines stay.
 
     Columns and rows are otherwise as they were.  A text that loses all its lines becomes empty.
+    Documents without an id keep all their lines.
     """
-    gone = (line_groups(docs, id_column, text_column, percent).where("not kept and " + id_column + " is not null")
-            .groupBy(F.col(id_column).alias("gone_doc")).agg(F.collect_set("line_no").alias("gone_lines")))
-    kept = F.array_join(F.filter(F.split(F.col(text_column), "\n"), lambda _, i: ~F.array_contains("gone_lines", i)), "\n")
-    return (docs.join(gone, F.col(id_column) == F.col("gone_doc"), "left")
-            .withColumn(text_column, F.when(F.col("gone_lines").isNull(), F.col(text_column)).otherwise(kept)).drop("gone_doc", "gone_lines"))
+    unused = "_" * max(map(len, docs.columns))  # longer than any column's name with what follows
+    doc, key, lines = unused + "doc", unused + "key", unused + "lines"
+    gone = (_grouped(docs, id_column, text_column, percent).where("not kept and doc is not null")
+            .groupBy(F.col("doc").alias(doc), F.col("text_key").alias(key)).agg(F.collect_set("line_no").alias(lines)))
+    kept = F.array_join(F.filter(F.split(F.col(text_column), "\n"), lambda _, i: ~F.array_contains(lines, i)), "\n")
+    return (docs.join(gone, (F.col(id_column) == F.col(doc)) & (F.xxhash64(text_column) == F.col(key)), "left")
+            .withColumn(text_column, F.when(F.col(lines).isNull(), F.col(text_column)).otherwise(kept)).select(*docs.columns))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
