@@ -1,6 +1,7 @@
 """Near-duplicate documents, lines and passages against comparisons of all pairs."""
 
 import itertools
+import random
 
 from corpora import SCHEMA, changed, prose
 from tripflow.llm.components import components
@@ -125,6 +126,20 @@ def test_passages_are_cut_where_the_other_text_breaks_off():
     assert shared_passages(whole[:60], np.concatenate([whole[:60], other, whole[:60]]), 46, 80) in ([(0, 60, 0, 60, 1.0)], [(0, 60, 124, 60, 1.0)])
 
 
+def test_passages_with_replaced_words_are_found(spark):
+    rows, pick = [], random.Random(6)
+    for case, (size, replaced) in enumerate((size, replaced) for size in (55, 80, 120) for replaced in (0, 1, 2, 3, 5) for _ in range(8)):
+        passage = prose(case, size).split()
+        edited = list(passage)
+        for place in pick.sample(range(3, size - 3), replaced):
+            edited[place] = f"new{place}"
+        rows += [(2 * case, f"{prose(1000 + case, 90)} {' '.join(passage)} {prose(2000 + case, 30)}", "x", 1),
+                 (2 * case + 1, f"{prose(3000 + case, 20)} {' '.join(edited)} {prose(4000 + case, 140)}", "x", 1)]
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert all(row.doc_id // 2 == row.other_doc_id // 2 and row.doc_id % 2 == 0 for row in found)
+    assert len({row.doc_id for row in found}) >= 0.97 * len(rows) / 2
+
+
 def test_passages_link_all_documents_that_share_one(documents, no_documents):
     found = repeated_passages(documents).collect()
     links = [(row.doc_id, row.other_doc_id) for row in found]
