@@ -28,7 +28,7 @@ def new_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, fresh_work_dir(spark, label))
 
 
-def _inputs(spark: SparkSession, folder: str):
+def inputs(spark: SparkSession, folder: str):
     listing = tables.bucket_objects(spark, folder)
     source = TableTripSource(tables.trip_records(spark, folder))
     zones = tables.zone_lookup(spark, folder)
@@ -47,7 +47,7 @@ def load_zones(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
 def ingest_trips(spark: SparkSession, folder: str, runs: int = 1) -> DataFrame:
     """The landing table after ``runs`` daily landings from an empty store."""
     store = new_store(spark, "ingest")
-    listing, source, _ = _inputs(spark, folder)
+    listing, source, _ = inputs(spark, folder)
     for _ in range(runs):
         inc.ingest_trips(store, listing, source)
     return store.read("taxis")
@@ -73,7 +73,7 @@ def _run_all(spark: SparkSession, folder: str, label: str, rank_mode=None, histo
     missing names.
     """
     store = new_store(spark, label)
-    listing, source, zones = _inputs(spark, folder)
+    listing, source, zones = inputs(spark, folder)
     inc.run_until_no_pending(store, listing, source, zones, rank_mode=rank_mode, histories=histories,
                              dimension=zones if verbatim else None)
     return store

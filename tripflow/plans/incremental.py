@@ -110,6 +110,14 @@ def pending_rows(landing: DataFrame, staged_files: list[str], zones: DataFrame)
     return staging.stage_trips(todo, zones, staging.fill_value(landing))
 
 
+def record_staged(store: TableStore, keys: list[str]) -> list[str]:
+    """Keep the months and row counts of newly staged files, so that later runs needn't read staged rows for
+    them; returns the keys that have rows."""
+    rows = store.read("stg_taxis_data").where(F.col("file_name").isin(keys)).groupBy("file_name", "month").agg(F.count("*").alias("rows"))
+    store.replace_partitions("staged_files", rows)
+    return [r.file_name for r in store.file_names("staged_files").where(F.col("file_name").isin(keys)).collect()]
+
+
 def stage_pending(store: TableStore, run: int | None = None, zones: DataFrame | None = None) -> list[str]:
     """Stage every landed file that is not staged yet; returns the keys that now have staged rows.
 
@@ -121,14 +129,14 @@ def stage_pending(store: TableStore, run: int | None = None, zones: DataFrame |
     store.ensure("stg_taxis_data")
     landed = store.read("landed_files")
     todo = [r.file_name for r in landed.where("rows > 0").select("file_name")
-            .join(store.file_names("stg_taxis_data"), "file_name", "left_anti").collect()]
+            .join(store.file_names("staged_files"), "file_name", "left_anti").collect()]
     if not todo:
         return []
     stats = staging.combined_stats(landed).first()
     rows = staging.stage_trips(store.read("taxis").where(F.col("file_name").isin(todo)),
                                store.read("zone_lookup") if zones is None else zones, F.lit(stats.fill).cast("long"))
     store.replace_partitions("stg_taxis_data", rows)
-    staged = [r.file_name for r in store.file_names("stg_taxis_data").where(F.col("file_name").isin(todo)).collect()]
+    staged = record_staged(store, todo)
     if run is not None and staged:
         log = store.spark.createDataFrame(
             [(run, ",".join(sorted(staged)), stats.rows, stats.counted,
@@ -163,8 +171,8 @@ def rank_months(store: TableStore, staged_files: list[str], mode: str = "replace
     """
     if mode not in RANK_MODES:
         raise ValueError(f"mode must be one of {RANK_MODES}")
-    staged = store.read("stg_taxis_data")
-    touched = set(months_of(staged.where(F.col("file_name").isin(staged_files)))) if staged_files else set()
+    staged, files = store.read("stg_taxis_data"), store.read("staged_files")
+    touched = set(months_of(files.where(F.col("file_name").isin(staged_files)))) if staged_files else set()
     done = []
     for table in tables:
         store.ensure(table)
@@ -172,7 +180,7 @@ def rank_months(store: TableStore, staged_files: list[str], mode: str = "replace
             if staged_files:
                 store.append(table, RANKINGS[table](staged))
             continue
-        missing = set(months_of(staged.select("month").distinct()
+        missing = set(months_of(files.select("month").distinct()
                                 .join(store.read(table).select("month").distinct(), "month", "left_anti")))
         months = sorted(touched | missing)
         if months:

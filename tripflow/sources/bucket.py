@@ -8,6 +8,8 @@ source turns chosen keys into landing rows with lineage.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,22 +23,26 @@ DEFAULT_YEAR = "2019"
 DEFAULT_WINDOW = 5
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """List every file under ``root`` as (object_key, size_bytes, last_modified).
+#: What stands before a path in a URI.
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
 
-    Keys are relative to ``root``; file content is not read.
-    """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(root).select("path", "length", "modificationTime"))
-    prefix = root.rstrip("/") + "/"
-    key = F.regexp_replace(F.col("path"), r"^.*?" + _regex_escape(prefix.split(":", 1)[-1]), "")
-    return files.select(key.alias("object_key"),
-                        F.col("length").alias("size_bytes"),
-                        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"))
+
+def key_below(path: Column, root: str) -> Column:
+    """The part of ``path`` below ``root``; either may be a plain path or a URI."""
+    plain = re.sub("/+", "/", re.sub(_SCHEME, "", root)).rstrip("/") + "/"
+    return F.regexp_replace(path, _SCHEME, "").substr(F.lit(len(plain) + 1), F.length(path))
 
 
-def _regex_escape(s: str) -> str:
-    return "".join("\\" + ch if ch in r"\.^$|?*+()[]{}" else ch for ch in s)
+def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """Every file under ``root`` whose key starts with ``prefix``, as (object_key, size_bytes, last_modified).
+
+    ``root`` is an absolute path or URI, with or without a slash at its end.  Keys are relative to it, as
+    written, without escapes; file content is not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return (files.select(key_below(F.col("path"), root).alias("object_key"), F.col("length").alias("size_bytes"),
+                         F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"))
+            .where(F.col("object_key").startswith(prefix)))
 
 
 def is_trip_file(key: Column, kind: str = DEFAULT_KIND, year: str = DEFAULT_YEAR) -> Column:
