@@ -20,8 +20,8 @@ from tripflow.llm.tables import documents, written
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents in which no language can be told: null texts and texts without a letter."""
-    found = language_of("text", learn_profiles(docs))["lang"]
-    return docs.withColumn("found_language", found).where(F.col("found_language") != UNKNOWN).select(*docs.columns)
+    found, unused = language_of("text", learn_profiles(docs))["lang"], "_" * max(map(len, docs.columns)) + "language"
+    return docs.withColumn(unused, found).where(F.col(unused) != UNKNOWN).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -43,6 +43,7 @@ def test_document_groups_equal_all_pairs(documents, no_documents):
     found = near_duplicates(documents).collect()
     assert len(found) == documents.count()
     assert {row.doc_id: row.component_id for row in found if row.doc_id is not None} == want
+    assert all(row.component_id is None and row.kept for row in found if row.doc_id is None)
     assert all(row.kept == (row.doc_id is None or row.doc_id == row.component_id) for row in found)
     assert {row.doc_id: row.n_shingles for row in found if row.doc_id is not None} == {i: len(x) for i, x in sets.items()}
     assert near_duplicates(no_documents).count() == 0

@@ -89,6 +89,16 @@ def test_next_rows_follow_descending_ids(spark, no_documents):
     assert fingerprints.with_next_row(no_documents, "doc_id", "text").count() == 0
 
 
+def test_next_rows_with_null_and_equal_ids(spark):
+    def following(ids):
+        rows = spark.createDataFrame([(x, str(i)) for i, x in enumerate(ids)], "doc_id long, text string")
+        return {row.text: row.next_text for row in fingerprints.with_next_row(rows, "doc_id", "text").collect()}
+
+    found = following([5, None, 9, 5])
+    assert found["2"] in ("0", "3") and found["1"] == "2" and sorted(found.values()) == ["0", "1", "2", "3"]
+    assert sorted(following([None, None]).values(), key=str) in (["0", None], ["1", None])
+
+
 def test_pipeline_keeps_clean_documents(spark, documents, tmp_path):
     folder, item = str(tmp_path), prose(800, 30)
     leak = spark.createDataFrame([(900, prose(801, 90) + " " + item), (901, prose(802, 90))], "doc_id long, text string")

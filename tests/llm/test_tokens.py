@@ -76,6 +76,11 @@ def test_counts_equal_greedy_matching():
             assert counter.count(text) == greedy(text, pieces)
 
 
+def test_one_step_can_complete_many_pieces():
+    counter = piece_counts.PieceCounter([b"a", b"b", b"a" * 150])
+    assert counter.count("a" * 149 + "b") == 150 and counter.count("a" * 151) == 2
+
+
 def test_counts_of_all_rows(spark, documents):
     rows = documents.select("doc_id", piece_counts.piece_count("text", piece_counts.piece_counter(spark)).alias("n")).collect()
     assert {row.doc_id: row.n for row in rows}[400] == 0 and len(rows) == documents.count()

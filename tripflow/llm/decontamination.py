@@ -92,7 +92,9 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_
     words and number of equal words.
 
     Ids are integers; rows without one are left out, as are null and blank texts.  Items of fewer words
-    than the shortest mask are too common to tell anything and match nothing.  Repeated rows give one.
+    than the shortest mask are too common to tell anything and match nothing.  Those below OVERLAP words
+    are sure to be found only as they are; with replaced words, one mask must still fit.  Repeated rows
+    give one.
     """
     listed = items.select(F.col(item_column).cast("bigint").alias("item"), F.col(text_column).cast("string").alias("text")).where("item is not null")
     listed = written(listed.mapInArrow(_item_rows, "item bigint, item_words binary, seeds array<bigint>, places array<int>"), "items")

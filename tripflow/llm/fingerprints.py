@@ -104,18 +104,20 @@ def with_next_row(rows: DataFrame, id_column: str, column: str) -> DataFrame:
     largest.
 
     Ids are cut into ranges of about equal numbers of rows, each sorted on its own.  The first row of a
-    range is also sent to the range before it, as that one's end.  A single row is its own next.
+    range is also sent to the range before it, as that one's end.  A single row is its own next.  Rows
+    with equal ids follow one another by the column's hash, then in no fixed order.  Rows without an id come
+    after the smallest; if no row has an id, the last one's next is null.
     """
     parts = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cuts = rows.agg(F.percentile_approx(id_column, [i / parts for i in range(1, parts)], 100 * parts)).first()[0] or []
     cuts = F.array(*[F.lit(cut) for cut in sorted(set(cuts))]).cast("array<bigint>")
     ranged = rows.withColumn("id_range", F.size(F.filter(cuts, lambda cut: cut < F.col(id_column))))
-    firsts = sorted(tuple(row) for row in ranged.groupBy("id_range").agg(F.max(id_column)).collect())
+    firsts = sorted(tuple(row) for row in ranged.where(F.col(id_column).isNotNull()).groupBy("id_range").agg(F.max(id_column)).collect())
     before = dict(zip([first for _, first in firsts], [*[number for number, _ in firsts[1:]], *[number for number, _ in firsts[:1]]]))
     other = F.element_at(F.map_from_arrays(F.array(*map(F.lit, before)), F.array(*map(F.lit, before.values()))), F.col(id_column)) if before else F.lit(None)
     places = F.array_compact(F.array("id_range", other.cast("int")))
     placed = ranged.select(*rows.columns, F.posexplode(places).alias("is_end", "id_range"))
-    order = Window.partitionBy("id_range").orderBy("is_end", F.col(id_column).desc())
+    order = Window.partitionBy("id_range").orderBy("is_end", F.col(id_column).desc(), F.xxhash64(column))
     return placed.withColumn(f"next_{column}", F.lead(column).over(order)).where("is_end = 0").drop("is_end", "id_range")
 
 

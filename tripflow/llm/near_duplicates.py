@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = classes.select("key", "other", "size", F.col("doc").alias("node"))
     return (signed.join(classes, ["key", "other", "size"], "left").join(roots, "node", "left")
             .select(F.col("doc").alias(id_column), F.col("size").alias("n_shingles"),
-                    F.coalesce("root", "node", "doc").alias("component_id"))
+                    F.when(F.col("doc").isNotNull(), F.coalesce("root", "node", "doc")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))))
 
 

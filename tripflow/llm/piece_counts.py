@@ -66,7 +66,7 @@ class PieceCounter:
                 node, count = link[node], count + popped[node]
             return row[node] | count << 24
 
-        steps = np.zeros((len(inner), 256), np.int32)
+        steps = np.zeros((len(inner), 256), np.int64)
         last = np.zeros(len(inner), np.int64)
         for i, node in enumerate(inner):
             if node and link[node] >= 0:
@@ -76,7 +76,8 @@ class PieceCounter:
                 last[i] = last[target & 0xFFFFFF] + count
             for child in children[node]:
                 steps[i, order[child][-1]] = settled(child)
-        self.steps, self.last = steps, last
+        # Half the size does unless one step completes 128 pieces or more.
+        self.steps, self.last = steps.astype(np.int32) if steps.max(initial=0) < 1 << 31 else steps, last
 
     def count(self, text: str | None) -> int:
         """The number of pieces in all pre-tokens of a text; 0 for null and empty text."""
