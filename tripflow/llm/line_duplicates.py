@@ -29,9 +29,16 @@ BANDS, BAND_SIZE = 8, 2
 CROWD = 32
 #: Lines below MANY words have bands of all shingles, those from FEW on bands of words.
 FEW, MANY = 16, 24
+#: Smallest shingle hashes of a line, by which similarity is estimated before texts are compared.
+SKETCH = 64
 _EVERY = r"(?s)(?=(.{5}))"
 
 
+def _no_hashes() -> Column:
+    """An empty array that can't hold nulls: with one that can, Spark sorts hashes as objects, at several times the cost."""
+    return F.slice(F.array(F.lit(0).cast("bigint")), 1, 0)
+
+
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Every line that isn't blank, with its number and a 64-bit key of its trimmed text."""
     lines = docs.select(F.col(id_column).alias("doc"), F.xxhash64(text_column).alias("text_key"), F.posexplode(F.split(F.col(text_column), "\n")).alias("line_no", "line"))
@@ -44,7 +51,7 @@ def _bands(rows: DataFrame, shingles: Column, kind: int, turn: int) -> DataFrame
     of the next few; none without shingles."""
     count, size = BANDS << turn, BAND_SIZE * (turn + 1) + kind
     points = [-(1 << 63) + (2 * i + 1) * (1 << 63) // count for i in range(count)]
-    marks = F.array(*map(F.lit, points)).cast("array<bigint>")
+    marks = F.array(*[F.lit(point).cast("bigint") for point in points])
     rows = rows.withColumn("shingles", F.array_distinct(shingles))
     rows = rows.withColumn("marked", F.sort_array(F.concat("shingles", marks))).withColumn("shingles", F.sort_array("shingles"))
     rows = rows.withColumn("shingles", F.concat("shingles", F.slice("shingles", 1, size)))
@@ -55,17 +62,16 @@ def _bands(rows: DataFrame, shingles: Column, kind: int, turn: int) -> DataFrame
     # Written out, the few bands of all lines are compiled; the many bands of a few lines would make a huge plan.
     keys = F.transform(marks, key) if turn else F.array(*[key(F.lit(point).cast("bigint"), F.lit(i)) for i, point in enumerate(points)])
     # Both arrays are named outside the function too, or Spark would sort them anew for every point.
-    return rows.withColumn(f"bands_{kind}", F.when((F.size("shingles") > 0) & (F.size("marked") > count), keys).otherwise(F.array().cast("array<bigint>"))).drop("shingles", "marked")
+    return rows.withColumn(f"bands_{kind}", F.when((F.size("shingles") > 0) & (F.size("marked") > count), keys).otherwise(_no_hashes())).drop("shingles", "marked")
 
 
 def _signed(lines: DataFrame, turn: int = 0) -> DataFrame:
     """``lines`` with ``bands`` of the kinds that suit their lengths, without their text."""
-    none = F.array().cast("array<bigint>")
     words = lines.withColumn("words", F.split("line", " "))
     pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))), lambda word, after: F.xxhash64(word, after))
     every = F.transform(F.regexp_extract_all("line", F.lit(_EVERY), 1), lambda shingle: F.xxhash64(shingle))
-    signed = _bands(words, F.when(F.size("words") >= FEW, pairs).otherwise(none), 0, turn)
-    signed = _bands(signed, F.when(F.size("words") < MANY, every).otherwise(none), 1, turn)
+    signed = _bands(words, F.when(F.size("words") >= FEW, pairs).otherwise(_no_hashes()), 0, turn)
+    signed = _bands(signed, F.when(F.size("words") < MANY, every).otherwise(_no_hashes()), 1, turn)
     return signed.withColumn("bands", F.concat("bands_0", "bands_1")).drop("line", "words", "bands_0", "bands_1")
 
 
@@ -105,33 +111,38 @@ def _apart(rows: DataFrame) -> DataFrame:
     return pairs.select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b")).distinct()
 
 
-def _texts(lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each line of ``keys`` once, with its text."""
-    some = possible_rows(lines.select("line_key", "line"), F.col("line_key"), block_filter(F.col("line_key"), keys))
-    return some.join(keys, "line_key", "left_semi").dropDuplicates(["line_key"])
-
-
 def _every(line: str) -> Column:
     """32-bit hashes of all distinct five-character shingles of a line, or of a shorter line itself."""
     hashes = F.transform(F.regexp_extract_all(line, F.lit(_EVERY), 1), lambda shingle: F.hash(shingle))
     return F.when(F.length(line) < 5, F.array(F.hash(line))).otherwise(F.array_distinct(hashes))
 
 
-def _links(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+def _texts(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each line of ``pairs`` once, with its text and its smallest shingle hashes as ``sketch``."""
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
+    some = possible_rows(lines.select("line_key", "line"), F.col("line_key"), block_filter(F.col("line_key"), keys))
+    some = some.join(keys, "line_key", "left_semi").dropDuplicates(["line_key"])
+    return written(some.withColumn("sketch", F.slice(F.sort_array(_every("line")), 1, SKETCH)), "texts")
+
+
+def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose lines share enough of all their five-character shingles.
 
-    Lines travel as texts, a quarter of the size of their shingles' hashes.  If words are short, lines with less than
-    half of their words in common can't be alike; that is looked at first.
+    The smallest hashes of both lines together are a fair sample of their shingles.  Pairs whose sample lies four
+    standard errors below ``percent`` are left out first; of true pairs that is less than one in ten thousand.
+    The others' lines travel as texts, a quarter of the size of their shingles' hashes.
     """
-    texts = written(_texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()), "lines")
-    both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-    words = both.withColumn("left_words", F.array_distinct(F.split("left", " "))).withColumn("right_words", F.array_distinct(F.split("right", " ")))
-    most = F.greatest(F.size("left_words"), F.size("right_words"))
-    long = F.greatest(F.length("left"), F.length("right")) > 20 * most
-    both = words.where((most < MANY) | long | (2 * F.size(F.array_intersect("left_words", "right_words")) >= most))
-    sets = both.select("a", "b", _every("left").alias("left"), _every("right").alias("right"))
-    sets = sets.select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"), (F.size("left") + F.size("right")).alias("sizes"))
-    return written(sets.where(F.lit(100) * F.col("shared") >= F.lit(percent) * (F.col("sizes") - F.col("shared"))).select("a", "b"), "links")
+    share = percent / 100
+    most_apart = SKETCH * (1 - share + 4 * (share * (1 - share) / SKETCH) ** 0.5)
+    sketches, lines = texts.select("line_key", "sketch"), texts.select("line_key", "line")
+    both = pairs.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
+    sample = F.slice(F.sort_array(F.array_union("left", "right")), 1, SKETCH)
+    likely = both.where(F.size(F.array_except(sample, F.array_intersect("left", "right"))) <= most_apart).select("a", "b")
+    both = likely.join(lines.toDF("a", "left"), "a").join(lines.toDF("b", "right"), "b")
+    # As rows of a generator, the sets are built once; from plain columns, Spark would build them anew wherever the filter names them.
+    sets = both.select("a", "b", F.inline(F.array(F.struct(_every("left").alias("left"), _every("right").alias("right")))))
+    alike = F.lit(100 + percent) * F.size(F.array_intersect("left", "right")) >= F.lit(percent) * (F.size("left") + F.size("right"))
+    return written(sets.where(alike).select("a", "b"), "links")
 
 
 def _unlinked(pairs: DataFrame, roots: DataFrame) -> DataFrame:
@@ -144,17 +155,18 @@ def _groups(lines: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Columns ``line_key`` and ``root`` of all lines that have a link to another one."""
     members, turn = _members(signed), 0
     compared = written(_picked(members), "pairs")
-    roots = components(_links(compared, lines, percent)).toDF("line_key", "root")
+    texts = _texts(lines, compared)  # all lines that share a band, so later turns need no others
+    roots = components(_links(compared, texts, percent)).toDF("line_key", "root")
     while True:
         divided = _divided(members, roots)
         pairs = _apart(divided.where(F.col("lines") <= CROWD))
-        crowd = written(_texts(lines, divided.where(F.col("lines") > CROWD).select("line_key").distinct()), "lines")
+        crowd = written(texts.select("line_key", "line").join(divided.where(F.col("lines") > CROWD), "line_key", "left_semi"), "lines")
         crowded, turn = not crowd.isEmpty(), turn + 1
         if crowded:
             members = _members(written(_signed(crowd, turn), "lines"))
             pairs = pairs.union(_unlinked(_picked(members), roots)).distinct()
         pairs = written(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        more = _links(pairs, lines, percent)
+        more = _links(pairs, texts, percent)
         if more.isEmpty():
             return roots
         roots = components(roots.toDF("a", "b").union(more)).toDF("line_key", "root")
