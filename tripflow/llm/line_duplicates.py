@@ -134,6 +134,8 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """
     share = percent / 100
     most_apart = SKETCH * (1 - share + 4 * (share * (1 - share) / SKETCH) ** 0.5)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("line_key"))
+    texts = possible_rows(texts, F.col("line_key"), block_filter(F.col("line_key"), ends))  # few lines have pairs in later turns
     sketches, lines = texts.select("line_key", "sketch"), texts.select("line_key", "line")
     both = pairs.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
     sample = F.slice(F.sort_array(F.array_union("left", "right")), 1, SKETCH)
