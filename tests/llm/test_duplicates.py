@@ -49,6 +49,20 @@ def test_document_groups_equal_all_pairs(documents, no_documents):
     assert near_duplicates(no_documents).count() == 0
 
 
+def test_document_pairs_in_a_crowd_below_the_threshold(spark):
+    """400 texts about 0.7 alike, most far apart in any one order, among them 20 pairs that are closer."""
+    base, rows = prose(1, 200), []
+    for i in range(400):
+        rows.append((i, changed(base, i, 0.035)))
+    rows += [(2000 + i, f"{rows[i][1]} {prose(5000 + i, 12)}") for i in range(20)]
+    sets = {i: word_runs(text, 5) for i, text in rows}
+    found = {row.doc_id: row.component_id for row in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    links = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    want = smallest_reachable(sets, links)
+    assert all(found[a] == found[b] for a, b in links if b >= 2000 and b - a == 2000)
+    assert sum(found[i] != want[i] for i in sets) <= 2
+
+
 def test_lines_keep_one_of_each_group(spark, no_documents):
     common, near = prose(1, 30), prose(2, 40)
     texts = [f"{common}\n{prose(10 + i, 20)}\n\n{changed(near, i, 0.03)}" for i in range(12)]

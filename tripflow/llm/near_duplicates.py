@@ -13,6 +13,9 @@ read twice.  First each document is compared with three of its closest neighbour
 two picked at random, which joins all but the fringe of a large group.  The second reading looks much
 farther, but only for pairs that the first links have not put in one component, so a large group of
 copies costs a few comparisons a document.
+
+Where even that doesn't reach the end of a crowd, its documents are read again in new orders, by longer
+prefixes from other parts of their sketches, until a reading adds no link.
 """
 
 from __future__ import annotations
@@ -79,15 +82,19 @@ def signatures(docs: DataFrame, id_column: str, text_column: str, shingle_words:
     return rows.mapInArrow(sign, "doc bigint, size bigint, key bigint, other bigint, mins binary, brief binary")
 
 
-def _neighbours(reach: int, enough: int):
+def _neighbours(reach: int, enough: int, value: str, crowds: bool):
     """Pairs of rows at most ``reach`` apart in one tree that share its first value and ``enough`` of the
-    sketch."""
+    sketch; ``value`` is the type of the values in a prefix.
+
+    With ``crowds``, rows ``reach`` apart that still share the first value are each paired with
+    themselves as well: they have neighbours that they weren't compared with.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
             fields = [batch.column(name).to_numpy() for name in ("tree", "doc", "root")]
-            for name, kind, count in (("prefix", ">u4", DEPTH), ("brief", np.uint8, SKETCH)):
+            for name, kind, count in (("prefix", value, 4 * DEPTH // np.dtype(value).itemsize), ("brief", np.uint8, SKETCH)):
                 fields.append(np.frombuffer(b"".join(batch.column(name).to_pylist()), kind).reshape(-1, count))
             kept = len(last[0]) if last else 0
             if last:
@@ -95,7 +102,11 @@ def _neighbours(reach: int, enough: int):
             tree, doc, root, prefix, brief = fields
             for step in range(1, reach + 1):
                 i = np.arange(max(0, kept - step), len(doc) - step)
-                i = i[(prefix[i, 0] == prefix[i + step, 0]) & (tree[i] == tree[i + step]) & (root[i] != root[i + step])]
+                i = i[(prefix[i, 0] == prefix[i + step, 0]) & (tree[i] == tree[i + step])]
+                if crowds and step == reach and len(i):
+                    cut = pa.array(np.unique(np.concatenate([doc[i], doc[i + step]])))
+                    yield pa.RecordBatch.from_arrays([cut, cut, pa.array(np.zeros(len(cut), np.int32))], ["a", "b", "alike"])
+                i = i[root[i] != root[i + step]]
                 alike = (brief[i] == brief[i + step]).sum(axis=1)
                 i, alike = i[alike >= enough], alike[alike >= enough]
                 if len(i):
@@ -105,9 +116,11 @@ def _neighbours(reach: int, enough: int):
     return pairs
 
 
-def candidates(signed: DataFrame, reach: int, percent: int) -> DataFrame:
+def candidates(signed: DataFrame, reach: int, percent: int, turn: int = 0, crowds: bool = False) -> DataFrame:
     """Pairs ``a`` < ``b`` with different ``root`` at most ``reach`` apart in some tree, and how much of
-    the sketch they share.
+    the sketch they share; with ``crowds``, also pairs ``a`` = ``b`` for documents in longer regions.
+
+    Trees are ordered by minimum hashes at first and by other parts of the sketch in each later ``turn``.
 
     ``signed`` has one row per distinct set.  Range partitions cut each sorted order in a few places;
     pairs across a cut meet in the other trees.  Pairs whose estimated similarity lies four standard
@@ -116,11 +129,13 @@ def candidates(signed: DataFrame, reach: int, percent: int) -> DataFrame:
     share = percent / 100
     enough = int(SKETCH * (share - 4 * (share * (1 - share) / SKETCH) ** 0.5))
     trees = signed.select("doc", "root", "mins", "brief", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    trees = trees.select("tree", "doc", "root", "brief", F.expr(f"substring(mins, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("prefix"))
+    start = (F.lit(TREES * (turn - 1)) + F.col("tree")) * 37 % SKETCH if turn else F.col("tree") * 4 * DEPTH
+    values = F.concat("brief", "brief") if turn else F.col("mins")
+    trees = trees.select("tree", "doc", "root", "brief", F.substring(values, start + 1, F.lit(4 * DEPTH)).alias("prefix"))
     ordered = trees.repartitionByRange("tree", "prefix", "doc").sortWithinPartitions("tree", "prefix", "doc")
-    pairs = ordered.mapInArrow(_neighbours(reach, enough), "a bigint, b bigint, alike int")
+    pairs = ordered.mapInArrow(_neighbours(reach, enough, "u1" if turn else ">u4", crowds), "a bigint, b bigint, alike int")
     return (pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.max("alike").alias("alike")).where("a <> b"))
+            .agg(F.max("alike").alias("alike")))
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame, id_column: str, text_column: str, shingle_words: int, percent: int) -> DataFrame:
@@ -173,10 +188,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .agg(F.array(F.max_by("b", F.struct("alike", "b")), F.min_by("b", order), F.max_by("b", order)).alias("partners"))
             .select("a", F.explode("partners").alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     roots = components(confirmed(docs, written(best, "pairs"), id_column, text_column, shingle_words, percent))
-    rooted = classes.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
-    others = written(candidates(written(rooted, "classes"), FAR_REACH, percent), "pairs")
-    more = confirmed(docs, others, id_column, text_column, shingle_words, percent)
-    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more.select("a", "b")))
+    crowd, compared, turn = classes, None, 0
+    while True:
+        rooted = crowd.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
+        found = written(candidates(written(rooted, "classes"), FAR_REACH, percent, turn, crowds=True), "pairs")
+        others = found.where("a <> b").select("a", "b")
+        if compared is not None:
+            others = written(others.join(compared, ["a", "b"], "left_anti"), "pairs")
+        more = written(confirmed(docs, others, id_column, text_column, shingle_words, percent), "links")
+        linked = not more.isEmpty()
+        if linked:
+            roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more.select("a", "b")))
+        crowd = written(crowd.join(found.where("a = b").select(F.col("a").alias("doc")), "doc", "left_semi"), "classes")
+        if (turn and not linked) or crowd.isEmpty():
+            break
+        compared, turn = others if compared is None else compared.union(others), turn + 1
     classes = classes.select("key", "other", "size", F.col("doc").alias("node"))
     return (signed.join(classes, ["key", "other", "size"], "left").join(roots, "node", "left")
             .select(F.col("doc").alias(id_column), F.col("size").alias("n_shingles"),
