@@ -35,11 +35,14 @@ def trip_names() -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of a CSV line, surrounding quotes removed (``""`` unescaped)."""
-    parts = F.split(line, FIELD_SPLIT, -1)
-    return F.transform(parts, lambda f: F.when(
+    """Fields of a CSV line, surrounding quotes removed (``""`` unescaped).
+
+    Only lines with a quote need the pattern that looks ahead from each comma to the end of the line.
+    """
+    quoted = F.transform(F.split(line, FIELD_SPLIT, -1), lambda f: F.when(
         f.rlike(r'^".*"$'),
         F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"')).otherwise(f))
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ",", -1))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -75,6 +78,12 @@ def headers(lines: DataFrame) -> DataFrame:
                         F.size(names).cast("int").alias("n_columns"))
 
 
+def trip_columns(header: DataFrame) -> DataFrame:
+    """``headers`` with the place of each trip column (0 if absent) and whether there are other columns."""
+    places = F.transform(trip_names(), lambda name: F.array_position(F.col("header"), name).cast("int"))
+    return header.select("*", places.alias("places"), (F.size(F.array_except("header", trip_names())) > 0).alias("has_extra"))
+
+
 def check_file_headers(lines: DataFrame) -> DataFrame:
     """Per file: header width, trip columns it lacks, names it adds, verdict."""
     h = headers(lines)
@@ -88,11 +97,11 @@ def check_file_headers(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty data lines with their fields and their file's header."""
-    h = broadcast_if_small(headers(lines))
+    """Non-empty data lines with their fields and what ``trip_columns`` says of their file."""
+    h = broadcast_if_small(trip_columns(headers(lines)))
     body = clean_lines(lines).where(F.col("line_no") > 1)
     return (body.join(h, "file_name")
-            .select("file_name", "line_no", "line", "header", "n_columns",
+            .select("file_name", "line_no", "line", "header", "n_columns", "places", "has_extra",
                     split_fields(F.col("line")).alias("fields")))
 
 
@@ -102,20 +111,16 @@ def field_of(name: str) -> Column:
     return F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
 
 
-def value_of(name: str) -> Column:
-    """Field with null tokens as NULL; numeric columns trimmed of blanks."""
-    raw = field_of(name)
-    value = text.null_tokens_to_null(raw)
-    if name in schemas.TEXT_TRIP_COLUMNS:
-        return value
-    return F.trim(value)
+def trip_values() -> Column:
+    """A line's values in the order of the trip columns, null tokens and absent columns as NULL."""
+    raw = F.transform("places", lambda place: F.when(place > 0, F.get("fields", place - 1)))
+    return F.transform(raw, text.null_tokens_to_null)
 
 
-def _all(conds: list[Column]) -> Column:
-    out = F.lit(True)
-    for c in conds:
-        out = out & c
-    return out
+def _value(name: str) -> Column:
+    """A trip column's value in ``values``; numeric columns trimmed of blanks."""
+    value = F.get("values", F.lit(schemas.TRIP_COLUMN_NAMES.index(name)))
+    return value if name in schemas.TEXT_TRIP_COLUMNS else F.trim(value)
 
 
 def _v(name: str) -> Column:
@@ -123,21 +128,15 @@ def _v(name: str) -> Column:
 
 
 def rejection_reason() -> Column:
-    """First reason a data line cannot be landed, or NULL when it can.
-
-    Reads the per-column values that ``checked_lines`` projects once.
-    """
-    extra = F.size(F.array_except(F.col("header"), trip_names())) > 0
-    ints_ok = _all([_v(n).isNull()
-                    | (_v(n).rlike(INTEGER_PATTERN) & _v(n).try_cast("int").isNotNull())
-                    for n in schemas.INTEGER_TRIP_COLUMNS])
-    floats_ok = _all([_v(n).isNull() | _v(n).rlike(DECIMAL_PATTERN)
-                      for n in schemas.FLOAT_TRIP_COLUMNS])
-    pickup = F.trim(_v("tpep_pickup_datetime"))
-    pickup_ok = pickup.isNull() | (
+    """First reason a data line cannot be landed, or NULL when it can."""
+    ints_ok = F.forall(F.array(*[_value(n) for n in schemas.INTEGER_TRIP_COLUMNS]),
+                       lambda v: v.isNull() | (v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull()))
+    floats_ok = F.forall(F.array(*[_value(n) for n in schemas.FLOAT_TRIP_COLUMNS]),
+                         lambda v: v.isNull() | v.rlike(DECIMAL_PATTERN))
+    pickup_ok = F.forall(F.array(F.trim(_value("tpep_pickup_datetime"))), lambda pickup: pickup.isNull() | (
         pickup.rlike(PICKUP_PATTERN)
-        & F.try_to_timestamp(pickup, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull())
-    return (F.when(extra, F.lit("rejected_file"))
+        & F.try_to_timestamp(pickup, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()))
+    return (F.when(F.col("has_extra"), F.lit("rejected_file"))
             .when(F.size("fields") != F.col("n_columns"), F.lit("field_count"))
             .when(~ints_ok, F.lit("bad_integer"))
             .when(~floats_ok, F.lit("bad_number"))
@@ -147,12 +146,12 @@ def rejection_reason() -> Column:
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Data lines with each trip column's value (``_v_<name>``) and ``reason``.
 
-    Values and reason leave a generator of one row for each line: a filter on the reason then stays
-    above it, and each line is split and checked once instead of once for every condition.
+    Columns are found by their places, which are looked up once for each file.  Values and reason leave a
+    generator of one row for each line: a filter on the reason then stays above it, and each line is split
+    and checked once instead of once for every condition.
     """
-    d = data_lines(lines)
-    d = d.select("*", *[value_of(n).alias(f"_v_{n}") for n in schemas.TRIP_COLUMN_NAMES])
-    checked = F.struct(*[_v(n).alias(f"_v_{n}") for n in schemas.TRIP_COLUMN_NAMES], rejection_reason().alias("reason"))
+    d = data_lines(lines).withColumn("values", trip_values())
+    checked = F.struct(*[_value(n).alias(f"_v_{n}") for n in schemas.TRIP_COLUMN_NAMES], rejection_reason().alias("reason"))
     return d.select("file_name", "line_no", "line", F.inline(F.array(checked)))
 
 
