@@ -67,42 +67,45 @@ def _null_trip_key() -> Column:
     return cond
 
 
+def row_hash(columns: list[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the columns' values, in which NULL differs from all values."""
+    nulls = [F.col(name).isNull() for name in columns]
+    return F.xxhash64(F.lit(seed), *nulls, *columns)
+
+
 def trip_quality_by_file(landing: DataFrame, zones: DataFrame) -> DataFrame:
     """Per landed file: rows and the defects that change staging and ranking.
 
-    Rows are first grouped on all 20 columns (NULL equal to NULL), which
-    both counts exact repeats and shrinks the data before the zone lookups;
-    every other count is a weighted sum over those distinct rows.
+    Exact repeats (NULL equal to NULL) are the rows beyond a file's distinct ones, which are told apart
+    by 128 bits of hash instead of their 20 columns.  All other counts are summed before any shuffle.
     """
-    distinct = landing.groupBy(*schemas.LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    columns = schemas.LANDING_COLUMNS
+    distinct = (landing.select("file_name", row_hash(columns).alias("_hash"), row_hash(columns, 1).alias("_hash_2")).distinct()
+                .groupBy(F.col("file_name").alias("_file")).agg(F.count(F.lit(1)).alias("_distinct")))
     ids = _zone_ids(zones)
     pu = ids.select(F.col("locationid").alias("_pu_id"), F.lit(True).alias("_pu_known"))
     do = ids.select(F.col("locationid").alias("_do_id"), F.lit(True).alias("_do_known"))
-    flagged = (distinct
+    flagged = (landing
                .join(pu, F.col("pulocationid") == F.col("_pu_id"), "left")
                .join(do, F.col("dolocationid") == F.col("_do_id"), "left"))
     pickup = _pickup_date()
     fm = _file_month()
-    n = F.col("_n")
-
-    def weighted(cond: Column) -> Column:
-        return F.sum(F.when(cond, n).otherwise(0)).cast("long")
-
-    return flagged.groupBy("file_name").agg(
-        F.sum(n).cast("long").alias("rows"),
-        weighted(F.col("vendorid").isNull()).alias("null_vendor"),
-        weighted(F.col("passenger_count").isNull()).alias("null_passengers"),
-        weighted(F.col("tpep_pickup_datetime").isNull()).alias("null_pickup"),
-        weighted(F.col("total_amount").isNull()).alias("null_total"),
-        weighted(F.col("passenger_count") == 0).alias("zero_passengers"),
-        weighted(F.col("tpep_pickup_datetime").isNotNull()
+    counts = flagged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("vendorid").isNull()).alias("null_vendor"),
+        F.count_if(F.col("passenger_count").isNull()).alias("null_passengers"),
+        F.count_if(F.col("tpep_pickup_datetime").isNull()).alias("null_pickup"),
+        F.count_if(F.col("total_amount").isNull()).alias("null_total"),
+        F.count_if(F.col("passenger_count") == 0).alias("zero_passengers"),
+        F.count_if(F.col("tpep_pickup_datetime").isNotNull()
                  & (F.trunc(pickup, "month") != fm)).alias("out_of_month"),
-        weighted(F.col("total_amount") < 0).alias("negative_total"),
-        weighted(F.col("pulocationid").isNotNull() & F.col("_pu_known").isNull()).alias("unknown_pickup_zone"),
-        weighted(F.col("dolocationid").isNotNull() & F.col("_do_known").isNull()).alias("unknown_dropoff_zone"),
-        weighted(_null_trip_key()).alias("null_trip_id"),
-        (F.sum(n) - F.count(F.lit(1))).cast("long").alias("exact_repeats"),
+        F.count_if(F.col("total_amount") < 0).alias("negative_total"),
+        F.count_if(F.col("pulocationid").isNotNull() & F.col("_pu_known").isNull()).alias("unknown_pickup_zone"),
+        F.count_if(F.col("dolocationid").isNotNull() & F.col("_do_known").isNull()).alias("unknown_dropoff_zone"),
+        F.count_if(_null_trip_key()).alias("null_trip_id"),
     )
+    repeats = F.col("rows") - F.col("_distinct")
+    return counts.join(distinct, F.col("file_name").eqNullSafe(F.col("_file"))).select(*counts.columns, repeats.alias("exact_repeats"))
 
 
 def reconcile_stage_counts(landing: DataFrame, zones: DataFrame) -> DataFrame:
