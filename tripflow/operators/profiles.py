@@ -130,17 +130,22 @@ def reconcile_stage_counts(landing: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def repeated_trip_ids(landing: DataFrame) -> DataFrame:
-    """Trip keys held by two or more rows: rows, distinct hashed tuples, files."""
+    """Trip keys held by two or more rows: rows, distinct hashed tuples, files.
+
+    Keys alone are counted first, as bytes; variants and files are then counted for repeated keys only.
+    """
     hashed = ["vendorid", "passenger_count", "tpep_pickup_datetime", "tpep_dropoff_datetime",
               "pulocationid", "dolocationid", "trip_distance", "total_amount"]
-    keyed = text.with_trip_key(landing.where(~_null_trip_key()).select(*schemas.LANDING_COLUMNS))
-    return (keyed.groupBy("unique_id")
+    keyed = text.with_trip_key(landing.where(~_null_trip_key()).select(*hashed, "file_name"))
+    # Never NULL, so that the join needs no filter that would compute the key a second time.
+    key = F.coalesce(F.unhex("unique_id"), F.lit(b""))
+    rows = keyed.select(key.alias("_key"), row_hash(hashed).alias("_variant"), "file_name")
+    repeated = rows.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_key")
+    return (rows.join(repeated, "_key").groupBy("_key")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.countDistinct(F.struct(*hashed)).alias("n_variants"),
-                 F.countDistinct("file_name").alias("n_files"),
-                 F.count("unique_id").alias("_keyed"))
-            .where(F.col("_keyed") >= 2)
-            .select("unique_id", "n_rows", "n_variants", "n_files"))
+                 F.countDistinct("_variant").alias("n_variants"),
+                 F.countDistinct("file_name").alias("n_files"))
+            .select(F.lower(F.hex("_key")).alias("unique_id"), "n_rows", "n_variants", "n_files"))
 
 
 def zone_dimension_issues(zones: DataFrame) -> DataFrame:
