@@ -68,3 +68,12 @@ def test_files_are_listed_however_the_root_is_written(spark, tmp_path):
         found = {row.object_key: row.size_bytes for row in list_files(spark, way, "trip data").collect()}
         assert found == {key: len(text.encode()) for key, text in FILES.items() if key.startswith("trip data")}, way
     assert list_files(spark, root, "Trip").count() == 0
+
+
+def test_many_small_files_arrive_in_one_trigger(spark, tmp_path):
+    for i in range(120):
+        (tmp_path / f"files-{i:03d}.csv").write_text(f"a,b\n{i},1\n")
+    taken = []
+    stream = csv_file_stream(spark, str(tmp_path), "b").writeStream.foreachBatch(lambda batch, _: taken.append(batch.count()))
+    stream.option("checkpointLocation", f"{tmp_path}-progress").trigger(availableNow=True).start().awaitTermination()
+    assert taken == [120]

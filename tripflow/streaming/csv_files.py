@@ -15,11 +15,18 @@ from tripflow.plans.csv_loads import land_objects
 from tripflow.sources.bucket import key_below
 from tripflow.sources.store import TableStore
 
+TRIGGER_BYTES = 1 << 30
 
-def csv_file_stream(spark: SparkSession, root: str, bucket: str, max_files_per_trigger: int = 100) -> DataFrame:
-    """A stream of ``object_key``, ``bucket`` and ``content`` of the files under ``root``, in all its subfolders."""
+
+def csv_file_stream(spark: SparkSession, root: str, bucket: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of ``object_key``, ``bucket`` and ``content`` of the files under ``root``, in all its subfolders.
+
+    Without ``max_files_per_trigger``, a trigger takes files of up to TRIGGER_BYTES, so that many small ones
+    don't need many triggers.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", TRIGGER_BYTES)
     files = (spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-             .option("maxFilesPerTrigger", max_files_per_trigger).load(root))
+             .option(*limit).load(root))
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))  # only blanks and the like are escaped
     return files.select(key_below(path, root).alias("object_key"), F.lit(bucket).alias("bucket"), F.col("value").alias("content"))
 
