@@ -155,6 +155,27 @@ def test_passages_with_replaced_words_are_found(spark):
     assert len({row.doc_id for row in found}) >= 0.97 * len(rows) / 2
 
 
+def test_passages_of_few_words_are_found_wherever_they_stand():
+    import numpy as np
+
+    # Made-up texts of eight words each, which repeat nearly all of their runs.
+    pick = np.random.default_rng(3)
+    passage, a, b = (pick.integers(0, 8, size) for size in (60, 300, 200))
+    found = shared_passages(np.concatenate([a, passage]), np.concatenate([b[:20], passage, b[20:]]), 50, 80)
+    assert any(row[0] <= 300 and row[0] + row[1] >= 360 and row[4] == 1 for row in found)
+
+
+def test_passages_in_crowds_are_found(spark):
+    """All texts are made of the same few phrases, and each shares a longer passage with one other."""
+    phrases, pick, texts = [prose(i, 5) for i in range(12)], random.Random(4), []
+    for _ in range(150):
+        passage = [pick.choice(phrases) for _ in range(11)]
+        texts += [" ".join([*pick.choices(phrases, k=12), *passage, *pick.choices(phrases, k=12)]) for _ in range(2)]
+    rows = [(i, text, "x", 1) for i, text in enumerate(texts)]
+    found = {(row.doc_id, row.other_doc_id) for row in repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()}
+    assert {(i, i + 1) for i in range(0, 300, 2)} <= found
+
+
 def test_passages_link_all_documents_that_share_one(documents, no_documents):
     found = repeated_passages(documents).collect()
     links = [(row.doc_id, row.other_doc_id) for row in found]
