@@ -129,6 +129,23 @@ def test_compact_windows_cover_each_stretch_once():
     assert compact_windows(np.zeros(100_000), 46)
 
 
+def test_windows_of_many_texts_are_those_of_each_alone():
+    from tripflow.llm import passages
+
+    texts = [prose(1, 300), None, "word " * 90, prose(2, 40), prose(3, 130) * 3, " ".join([prose(4, 700)] * 5), prose(5, 52), ""]
+    expected = set()
+    for number, text in enumerate(texts):
+        tokens = passages.run_hashes(passages.word_hashes(text), passages.RUN)
+        for function in range(passages.HASHES):
+            values, widest = passages._values(tokens, [], function), {}
+            for left, least, right in compact_windows(values, 48):
+                if right - left > widest.get(int(values[least]), [0])[0]:
+                    widest[int(values[least])] = [right - left, left, right]
+            expected |= {(number, function, value, *ends) for value, (_, *ends) in widest.items()}
+    found = passages._text_windows(texts, 48)
+    assert len(found) == len(expected) and set(map(tuple, found[:, :5].tolist())) == expected
+
+
 def test_passages_are_cut_where_the_other_text_breaks_off():
     import numpy as np
 
