@@ -5,6 +5,8 @@ import re
 from tripflow import schemas
 from tripflow.functions.text import with_trip_key
 from tripflow.operators.profiles import repeated_trip_ids, trip_quality_by_file
+from tripflow.operators.reports import borough_pair_rides
+from tripflow.operators.staging import stage_landing
 from tripflow.sources.store import unsorted_writes
 from tripflow.sources.uploads import checked_lines
 
@@ -50,6 +52,17 @@ def test_trips_are_told_apart_by_hashes_not_by_all_columns(spark):
     assert not re.search(r"Aggregate \[[^\]]*vendorid", plan(trip_quality_by_file(rows, zones)))
 
 
+def test_rides_are_counted_without_making_their_keys(spark, tmp_path):
+    parts = ('"file_name": "yellow_rides_2019-08.csv", "tpep_pickup_datetime": "2019-08-01 10:00:00", "tpep_dropoff_datetime": "2019-08-01 11:00:00", '
+             '"pulocationid": 1, "total_amount": 5.0, "trip_distance": 2.5')
+    rows = [f'{{{parts}, "dolocationid": 1}}', f"{{{parts}}}"]  # the second has no key
+    spark.read.schema(schemas.LANDING).json(spark.sparkContext.parallelize(rows)).write.parquet(f"{tmp_path}/trips")
+    zones = spark.createDataFrame([(1, "A", "Z", "S")], "locationid int, borough string, zone string, service_zone string")
+    rides = borough_pair_rides(stage_landing(spark.read.parquet(f"{tmp_path}/trips"), zones))
+    assert "md5" not in plan(rides)
+    assert {(row.dropoff_borough, row.rides, row.trips) for row in rides.collect()} == {("A", 1, 1), (None, 0, 1)}
+
+
 def test_a_file_is_written_without_sorting_its_rows(spark, tmp_path):
     spark.sql(f"CREATE TABLE parts (a INT, b INT) USING parquet PARTITIONED BY (b) LOCATION '{tmp_path}/parts'")
     try:

@@ -24,7 +24,7 @@ def zone_pair_passengers(staged: DataFrame) -> DataFrame:
 def borough_pair_rides(staged: DataFrame) -> DataFrame:
     """Rides (rows with a trip key), rows and passengers per borough pair."""
     return R.pair_totals(staged, *R.BOROUGHS,
-                         rides=R.rides_metric(),
+                         rides=R.rides_metric(staged),
                          trips=F.count(F.lit(1)),
                          passengers=R.passengers_metric())
 
